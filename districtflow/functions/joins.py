@@ -18,3 +18,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Materialise a lookup-sized result as a local table, after a size check.
+
+    Statistics per district and year (row counts, offsets) are tiny but sit
+    on top of deep plans over the fact tables. Materialising them once keeps
+    later plans shallow and gives the optimizer their exact size, so they are
+    broadcast. Beyond ``max_rows`` the result stays distributed.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)

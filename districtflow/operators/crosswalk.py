@@ -170,3 +170,51 @@ def resolve_code_chains(changes: DataFrame, target: DataFrame, max_hops: int | N
         F.when(done, F.col("hops")).cast("int").alias("hops"),
         (done & F.coalesce("_listed", F.lit(False))).alias("in_target"),
     )
+
+
+# Reference SQL (DuckDB, over the lookup tables as views) stating what the
+# crosswalk operators return; the test suite compares the operators with it.
+
+CODE_MAP_CTE = """
+changed AS (
+  SELECT code, name, country FROM target_districts
+  WHERE code NOT IN (SELECT code FROM source_districts)
+),
+cmap AS (
+  SELECT b.new_code, CAST(row_number() OVER (PARTITION BY b.new_code ORDER BY b.map_pos) - 1 AS INTEGER) AS ord,
+         b.old_code, b.map_pos
+  FROM boundary_changes b JOIN changed c ON b.new_code = c.code
+),
+members AS (
+  SELECT new_code AS target, ord, old_code AS source FROM cmap
+  UNION ALL
+  SELECT code, 0, code FROM target_districts WHERE code IN (SELECT code FROM source_districts)
+)"""
+
+CHANGED_DISTRICTS_SQL = f"WITH {CODE_MAP_CTE} SELECT code, name, country FROM changed"
+
+CODE_MAP_SQL = f"""WITH {CODE_MAP_CTE}
+SELECT c.code AS new_code, m.ord, m.old_code, m.map_pos
+FROM changed c LEFT JOIN cmap m ON m.new_code = c.code"""
+
+DISTRICT_LINEAGE_SQL = f"""WITH {CODE_MAP_CTE},
+sizes AS (SELECT new_code, count(*) AS n FROM cmap GROUP BY new_code)
+SELECT s.code, s.code AS target_code, 0 AS ord, 'unchanged' AS status
+FROM source_districts s WHERE s.code IN (SELECT code FROM target_districts)
+UNION ALL
+SELECT s.code, m.new_code, m.ord, CASE WHEN z.n >= 2 THEN 'merged' ELSE 'renamed' END
+FROM source_districts s JOIN cmap m ON m.old_code = s.code JOIN sizes z ON z.new_code = m.new_code
+UNION ALL
+SELECT s.code, NULL, NULL, 'dropped' FROM source_districts s
+WHERE s.code NOT IN (SELECT code FROM target_districts) AND s.code NOT IN (SELECT old_code FROM cmap)"""
+
+CROSSWALK_ANOMALIES_SQL = f"""WITH {CODE_MAP_CTE}
+SELECT b.map_pos, b.old_code, b.new_code,
+  b.new_code IN (SELECT code FROM changed) AS applied,
+  b.old_code = b.new_code AS self_mapping,
+  b.old_code <> b.new_code AND (
+    EXISTS (SELECT 1 FROM boundary_changes o WHERE o.old_code <> o.new_code AND o.map_pos <> b.map_pos
+            AND (o.new_code = b.old_code OR o.old_code = b.new_code))) AS chained,
+  b.new_code IN (SELECT code FROM target_districts) AS target_listed,
+  b.old_code IN (SELECT code FROM source_districts) AS old_in_source
+FROM boundary_changes b"""

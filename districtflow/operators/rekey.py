@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import UNASSIGNED
-from ..functions.joins import broadcast_if_small
+from ..functions.joins import small_table
 from ..functions.position import with_position
 from ..sources.kinds import Kind
 from .crosswalk import code_map, require_predecessors
@@ -53,7 +53,7 @@ class CodeMap:
         cmap = code_map(source, target, changes)
         if strict:
             require_predecessors(cmap)
-        rows = broadcast_if_small(cmap.filter(F.col("ord").isNotNull()).select("new_code", "ord", "old_code"))
+        rows = small_table(cmap.filter(F.col("ord").isNotNull()).select("new_code", "ord", "old_code"))
         codes = rows.select("old_code", "ord").collect()
         old = tuple(sorted({r.old_code for r in codes}))
         later = tuple(sorted({r.old_code for r in codes if r.ord > 0}))
@@ -85,13 +85,13 @@ def constituent_offsets(table: DataFrame, id_col: str, cmap: CodeMap, years: Seq
         .agg(F.count(F.lit(1)).alias("rows"), F.max(id_col).alias("max_id"))
         .withColumnRenamed("district", "old_code")
     )
-    cells = _year_grid(cmap, years).join(F.broadcast(stats), ["old_code", "year"], "left")
+    cells = _year_grid(cmap, years).join(F.broadcast(small_table(stats)), ["old_code", "year"], "left")
     cells = cells.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
     merged_cell = Window.partitionBy("new_code", "year")
     before = merged_cell.orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
     base = F.max(F.when(F.col("ord") == 0, F.coalesce("max_id", F.lit(-1)))).over(merged_cell)
     later_before = F.coalesce(F.sum(F.when(F.col("ord") > 0, F.col("rows")).otherwise(0)).over(before), F.lit(0))
-    return cells.select(
+    return small_table(cells.select(
         "new_code",
         "year",
         "ord",
@@ -100,7 +100,7 @@ def constituent_offsets(table: DataFrame, id_col: str, cmap: CodeMap, years: Seq
         "max_id",
         F.when(F.col("ord") == 0, F.lit(None)).otherwise(base + 1 + later_before).cast("long").alias("start"),
         F.coalesce(F.sum("rows").over(before), F.lit(0)).cast("long").alias("out_start"),
-    )
+    ))
 
 
 def id_offsets(table: DataFrame, kind: Kind, cmap: CodeMap, years: Sequence[int]) -> DataFrame:
@@ -175,15 +175,15 @@ def recoded(table: DataFrame, cmap: CodeMap, years: Sequence[int], id_col: str |
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumnRenamed("district", "old_code")
     )
-    cells = _year_grid(cmap, years).join(F.broadcast(counts), ["old_code", "year"], "left")
+    cells = _year_grid(cmap, years).join(F.broadcast(small_table(counts)), ["old_code", "year"], "left")
     before = Window.partitionBy("new_code", "year").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
-    out = cells.select(
+    out = small_table(cells.select(
         F.col("old_code").alias("district"),
         "year",
         "new_code",
         "ord",
         F.coalesce(F.sum(F.coalesce("rows", F.lit(0))).over(before), F.lit(0)).cast("long").alias("out_start"),
-    )
+    ))
     return rows.join(F.broadcast(out), ["district", "year"])
 
 
@@ -200,26 +200,226 @@ def remap(
     found in the map takes its new id and an unknown value becomes null;
     ``-1`` stays ``-1`` when ``keep_sentinel`` (a link's "unassigned"),
     else it is looked up like any id and so becomes null. Null stays null.
+
+    Rows that need no lookup take part in the same join with a key that
+    cannot match (``_probe`` false) and that is spread by their own
+    position, so sentinel or first-constituent rows never pile up on one
+    task.
     """
     value = F.col(column)
     lookup = (F.col("ord") > 0) & value.isNotNull()
     if keep_sentinel:
         lookup = lookup & (value != UNASSIGNED)
+    keyed = rows.withColumn("_probe", lookup).withColumn(
+        "_key", F.when(F.col("_probe"), value).otherwise(F.col("row_pos"))
+    )
     ids = ids.select(
         F.col("district").alias("_to"),
         F.col("year").alias("_year"),
         F.col("source_district").alias("_from"),
         F.col("old_id").alias("_old"),
         F.col("new_id").alias("_mapped"),
+        F.lit(True).alias("_hit"),
     )
-    found = rows.filter(lookup).join(
+    joined = keyed.join(
         ids,
         (F.col("new_code") == F.col("_to"))
         & (F.col("year") == F.col("_year"))
         & (F.col("district") == F.col("_from"))
-        & (value == F.col("_old")),
+        & (F.col("_key") == F.col("_old"))
+        & (F.col("_probe") == F.col("_hit")),
         "left",
     )
-    found = found.withColumn(out, F.col("_mapped")).drop("_to", "_year", "_from", "_old", "_mapped")
-    kept = rows.filter(~lookup).withColumn(out, value)
-    return found.unionByName(kept)
+    result = F.when(F.col("_probe"), F.col("_mapped")).otherwise(value)
+    return joined.withColumn(out, result).drop("_to", "_year", "_from", "_old", "_mapped", "_hit", "_probe", "_key")
+
+
+# Reference SQL (DuckDB) for the re-keying, written as a direct statement of
+# the rules with correlated subqueries; the test suite compares the
+# operators with it. Placeholders name the projected table and its id.
+
+_POSITIONED = """
+pos_{t} AS (
+  SELECT district, year, row_pos, {id} AS id,
+         CAST(rank() OVER (PARTITION BY district, year ORDER BY row_pos) - 1 AS BIGINT) AS p
+  FROM {t}
+),
+stats_{t} AS (SELECT district, year, count(*) AS n, max({id}) AS mx FROM {t} GROUP BY district, year),
+off_{t} AS (
+  SELECT c.new_code, y.year, c.ord, c.old_code, coalesce(s.n, 0) AS n, s.mx
+  FROM cmap c CROSS JOIN (SELECT unnest(range({y0}, {y1})) AS year) y
+  LEFT JOIN stats_{t} s ON s.district = c.old_code AND s.year = y.year
+),
+start_{t} AS (
+  SELECT o.*, CASE WHEN o.ord = 0 THEN NULL ELSE
+    1 + (SELECT coalesce(max(z.mx), -1) FROM off_{t} z WHERE z.new_code = o.new_code AND z.year = o.year AND z.ord = 0)
+      + (SELECT coalesce(sum(z.n), 0) FROM off_{t} z
+         WHERE z.new_code = o.new_code AND z.year = o.year AND z.ord > 0 AND z.ord < o.ord) END AS start
+  FROM off_{t} o
+),
+map_{t} AS (
+  SELECT s.new_code, s.year, s.old_code, s.ord, q.id AS old_id,
+         CASE WHEN s.ord = 0 THEN q.id ELSE s.start + max(q.p) END AS new_id
+  FROM start_{t} s JOIN pos_{t} q ON q.district = s.old_code AND q.year = s.year
+  WHERE q.id IS NOT NULL AND q.id <> -1
+  GROUP BY s.new_code, s.year, s.old_code, s.ord, s.start, q.id
+)"""
+
+
+def _positioned(table: str, id_col: str, years: tuple[int, int]) -> str:
+    return _POSITIONED.format(t=table, id=id_col, y0=years[0], y1=years[1])
+
+
+_PROJ_YEARS = (2011, 2040)
+_SNAP = "(2012, 2020, 2022, 2032, 2039)"
+
+REKEY_PROJECTED_CTE = (
+    _positioned("person_projection", "pid", _PROJ_YEARS) + "," + _positioned("household_projection", "hid", _PROJ_YEARS)
+)
+
+_ASSIGNED = """
+a0_{t} AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY district, year ORDER BY row_pos) - 1 AS BIGINT) AS p
+  FROM {t} WHERE year IN {snap}
+),
+a_{t} AS (SELECT a.*, c.new_code, c.ord FROM a0_{t} a JOIN cmap c ON a.district = c.old_code),
+cnt_{t} AS (SELECT district, year, count(*) AS n FROM a0_{t} GROUP BY district, year),
+outoff_{t} AS (
+  SELECT c.new_code, c.ord, c.old_code, y.year,
+    (SELECT coalesce(sum(k.n), 0) FROM cmap c2 JOIN cnt_{t} k ON k.district = c2.old_code
+     WHERE c2.new_code = c.new_code AND c2.ord < c.ord AND k.year = y.year) AS out_start
+  FROM cmap c CROSS JOIN (SELECT unnest([2012, 2020, 2022, 2032, 2039]) AS year) y
+),
+m_{t} AS (
+  SELECT a.new_code AS district, a.year, o.out_start + a.p AS row_pos, a.ord,
+    CASE WHEN a.ord = 0 OR a.{id} IS NULL OR a.{id} = -1 THEN a.{id} ELSE mi.new_id END AS new_id,
+    CASE WHEN a.ord = 0 OR a.{link} IS NULL OR a.{link} = -1 THEN a.{link} ELSE ml.new_id END AS new_link,
+    CASE WHEN a.ord = 0 THEN a.{id} ELSE mi.new_id END AS pk_id,
+    a.{id} AS old_id, a.{link} AS old_link, a.area,
+    a.district AS source_district, a.row_pos AS source_row_pos
+  FROM a_{t} a
+  JOIN outoff_{t} o ON o.new_code = a.new_code AND o.ord = a.ord AND o.year = a.year
+  LEFT JOIN map_{idt} mi ON mi.new_code = a.new_code AND mi.year = a.year AND mi.old_code = a.district
+       AND mi.old_id = a.{id} AND mi.ord > 0
+  LEFT JOIN map_{linkt} ml ON ml.new_code = a.new_code AND ml.year = a.year AND ml.old_code = a.district
+       AND ml.old_id = a.{link} AND ml.ord > 0
+)"""
+
+REKEY_ASSIGNED_CTE = (
+    _ASSIGNED.format(t="person_assignment", id="pid", link="hid", idt="person_projection",
+                     linkt="household_projection", snap=_SNAP)
+    + ","
+    + _ASSIGNED.format(t="household_assignment", id="hid", link="hrpid", idt="household_projection",
+                       linkt="person_projection", snap=_SNAP)
+)
+
+_PROJECTED_MERGE = """
+pm_{t} AS (
+  SELECT s.new_code AS district, q.year,
+    (SELECT coalesce(sum(z.n), 0) FROM off_{t} z WHERE z.new_code = s.new_code AND z.year = q.year AND z.ord < s.ord)
+      + q.p AS row_pos,
+    CASE WHEN s.ord = 0 THEN q.id ELSE mp.new_id END AS id,
+    q.district AS source_district, q.row_pos AS source_row_pos
+  FROM start_{t} s JOIN pos_{t} q ON q.district = s.old_code AND q.year = s.year
+  LEFT JOIN map_{t} mp ON mp.new_code = s.new_code AND mp.year = q.year AND mp.old_code = q.district
+       AND mp.old_id = q.id AND mp.ord = s.ord
+)"""
+
+def _with_code_map(body: str) -> str:
+    from .crosswalk import CODE_MAP_CTE
+
+    return f"WITH {CODE_MAP_CTE}, {body}"
+
+
+ID_OFFSETS_SQL = _with_code_map(
+    REKEY_PROJECTED_CTE
+    + """
+SELECT 'person' AS id_kind, new_code AS district, CAST(year AS INTEGER) AS year, ord, old_code AS source_district,
+       CAST(n AS BIGINT) AS rows, mx AS max_id, CAST(start AS BIGINT) AS start FROM start_person_projection
+UNION ALL
+SELECT 'household', new_code, CAST(year AS INTEGER), ord, old_code, CAST(n AS BIGINT), mx, CAST(start AS BIGINT)
+FROM start_household_projection"""
+)
+
+ID_MAP_SQL = _with_code_map(
+    REKEY_PROJECTED_CTE
+    + """
+SELECT 'person' AS id_kind, new_code AS district, CAST(year AS INTEGER) AS year, old_code AS source_district,
+       old_id, CAST(new_id AS BIGINT) AS new_id FROM map_person_projection
+UNION ALL
+SELECT 'household', new_code, CAST(year AS INTEGER), old_code, old_id, CAST(new_id AS BIGINT) FROM map_household_projection"""
+)
+
+MERGE_PROJECTIONS_SQL = _with_code_map(
+    REKEY_PROJECTED_CTE
+    + ","
+    + _PROJECTED_MERGE.format(t="person_projection")
+    + ","
+    + _PROJECTED_MERGE.format(t="household_projection")
+    + """
+SELECT 'person_projection' AS kind, district, CAST(year AS INTEGER) AS year, CAST(row_pos AS BIGINT) AS row_pos,
+       CAST(id AS BIGINT) AS id, source_district, source_row_pos FROM pm_person_projection
+UNION ALL
+SELECT 'household_projection', district, CAST(year AS INTEGER), CAST(row_pos AS BIGINT), CAST(id AS BIGINT),
+       source_district, source_row_pos FROM pm_household_projection"""
+)
+
+_ASSIGNED_SELECT = """
+SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, CAST(row_pos AS BIGINT) AS row_pos,
+       CAST(new_id AS BIGINT) AS id, CAST(new_link AS BIGINT) AS link, source_district, source_row_pos FROM m_{t}"""
+
+MERGE_ASSIGNMENTS_SQL = _with_code_map(
+    REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
+    + _ASSIGNED_SELECT.format(t="person_assignment") + " UNION ALL " + _ASSIGNED_SELECT.format(t="household_assignment")
+)
+
+MERGED_DISTRICT_SUMMARY_SQL = _with_code_map(
+    REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
+    + """
+SELECT district, CAST(year AS INTEGER) AS year, count(*) AS people,
+       count(*) FILTER (WHERE new_link = -1) AS unassigned,
+       count(DISTINCT new_link) FILTER (WHERE new_link <> -1) AS occupied_households,
+       min(new_id) AS min_pid, max(new_id) AS max_pid
+FROM m_person_assignment GROUP BY district, year"""
+)
+
+_REMAP_SELECT = """
+SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, source_district, source_row_pos,
+       CAST({old} AS BIGINT) AS {old_name}, CAST({new} AS BIGINT) AS {new_name} FROM m_{t}"""
+
+REMAP_PRIMARY_KEY_SQL = _with_code_map(
+    REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
+    + _REMAP_SELECT.format(t="person_assignment", old="old_id", new="pk_id", old_name="old_id", new_name="new_id")
+    + " UNION ALL "
+    + _REMAP_SELECT.format(t="household_assignment", old="old_id", new="pk_id", old_name="old_id", new_name="new_id")
+)
+
+REMAP_FOREIGN_KEY_SQL = _with_code_map(
+    REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
+    + _REMAP_SELECT.format(t="person_assignment", old="old_link", new="new_link", old_name="old_link",
+                           new_name="new_link")
+    + " UNION ALL "
+    + _REMAP_SELECT.format(t="household_assignment", old="old_link", new="new_link", old_name="old_link",
+                           new_name="new_link")
+)
+
+ROW_POSITION_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, row_pos,
+       CAST(rank() OVER (PARTITION BY district, year ORDER BY row_pos) - 1 AS BIGINT) AS position FROM {t}"""
+    for t in ("person_projection", "household_projection", "person_assignment", "household_assignment")
+)
+
+RECODE_DISTRICTS_SQL = _with_code_map(
+    "x AS (SELECT 1)\n"
+    + " UNION ALL ".join(
+        f"""SELECT '{t}' AS kind, c.new_code AS district, CAST(r.year AS INTEGER) AS year, c.ord,
+       r.district AS source_district, r.row_pos AS source_row_pos, CAST(r.{i} AS BIGINT) AS id
+FROM {t} r JOIN cmap c ON r.district = c.old_code WHERE r.year IN {yrs}"""
+        for t, i, yrs in (
+            ("person_projection", "pid", "(SELECT unnest(range(2011, 2040)))"),
+            ("household_projection", "hid", "(SELECT unnest(range(2011, 2040)))"),
+            ("person_assignment", "pid", _SNAP),
+            ("household_assignment", "hid", _SNAP),
+        )
+    )
+)
