@@ -147,3 +147,113 @@ def audit_published(manifest: DataFrame, targets: DataFrame, roots: Sequence[str
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("check", F.col("violations").cast("long"), (F.col("violations") == 0).alias("passed"))
+
+
+# Reference SQL (DuckDB, over the listing and lookup tables) for the audits
+# with the default layout; the test suite compares the operators with it.
+
+_ROOTS = "('/srv/popsim/collated/main', '/srv/popsim/collated/extra_west', '/srv/popsim/collated/extra_north')"
+_PATTERN = r"^(ass_hh|ssm_hh|ass|ssm)_([A-Z][0-9]{8})_([A-Z]+[0-9]{2})(_([a-z]+))?_([0-9]{4})(_2)?\.csv$"
+
+PARSE_FILE_NAMES_SQL = f"""
+WITH f AS (SELECT DISTINCT root, rel_path, regexp_extract(rel_path, '[^/]*$') AS file_name
+           FROM file_listing WHERE entry_type = 'file'),
+g AS (SELECT *, regexp_matches(file_name, '{_PATTERN}') AS ok FROM f WHERE file_name LIKE '%.csv')
+SELECT root, rel_path, file_name,
+  CASE WHEN ok THEN regexp_extract(file_name, '{_PATTERN}', 1) END AS kind,
+  CASE WHEN ok THEN regexp_extract(file_name, '{_PATTERN}', 2) END AS district,
+  CASE WHEN ok THEN regexp_extract(file_name, '{_PATTERN}', 3) END AS resolution,
+  CASE WHEN ok THEN nullif(regexp_extract(file_name, '{_PATTERN}', 5), '') END AS variant,
+  CASE WHEN ok THEN CAST(regexp_extract(file_name, '{_PATTERN}', 6) AS INTEGER) END AS year,
+  CASE WHEN ok THEN regexp_extract(file_name, '{_PATTERN}', 7) <> '' END AS copy,
+  ok AS parsed
+FROM g"""
+
+MANIFEST_CTE = f"""
+manifest AS (
+  SELECT root, root || '/' || rel_path AS path, regexp_replace(file_name, '\\.csv$', '') AS file_name,
+         kind, district, year, size_bytes, modified_at
+  FROM (
+    SELECT DISTINCT root, rel_path, size_bytes, modified_at, regexp_extract(rel_path, '[^/]*$') AS file_name,
+      CASE WHEN regexp_matches(regexp_extract(rel_path, '[^/]*$'), '{_PATTERN}')
+           THEN regexp_extract(regexp_extract(rel_path, '[^/]*$'), '{_PATTERN}', 1) END AS kind,
+      CASE WHEN regexp_matches(regexp_extract(rel_path, '[^/]*$'), '{_PATTERN}')
+           THEN regexp_extract(regexp_extract(rel_path, '[^/]*$'), '{_PATTERN}', 2) END AS district,
+      CASE WHEN regexp_matches(regexp_extract(rel_path, '[^/]*$'), '{_PATTERN}')
+           THEN CAST(regexp_extract(regexp_extract(rel_path, '[^/]*$'), '{_PATTERN}', 6) AS INTEGER) END AS year
+    FROM file_listing
+    WHERE entry_type = 'file' AND root IN {_ROOTS} AND len(string_split(rel_path, '/')) = 3
+      AND rel_path LIKE '%.csv')
+),
+assigned AS (SELECT * FROM manifest WHERE kind IN ('ass', 'ass_hh'))"""
+
+SCAN_MANIFEST_SQL = f"WITH {MANIFEST_CTE} SELECT * FROM manifest"
+
+SELECT_SNAPSHOTS_SQL = f"""WITH {MANIFEST_CTE}
+SELECT path, kind, district, year FROM manifest
+WHERE year IN (2012, 2020, 2022, 2032, 2039) AND kind LIKE 'ass%'"""
+
+AUDIT_COVERAGE_SQL = f"""WITH {MANIFEST_CTE}
+SELECT t.code, t.country, (SELECT count(*) FROM assigned a WHERE a.district = t.code) AS assigned_files,
+  (SELECT count(*) FROM assigned a WHERE a.district = t.code) = 0 AS missing
+FROM target_districts t"""
+
+AUDIT_EXPECTED_GRID_SQL = f"""WITH {MANIFEST_CTE},
+grid AS (SELECT t.code AS district, y.year, k.kind FROM target_districts t
+         CROSS JOIN (SELECT unnest([2012, 2020, 2022, 2032, 2039]) AS year) y
+         CROSS JOIN (SELECT unnest(['ass', 'ass_hh']) AS kind) k),
+counts AS (SELECT district, year, kind, count(*) AS files FROM assigned GROUP BY ALL)
+SELECT g.district, CAST(g.year AS INTEGER) AS year, g.kind, coalesce(c.files, 0) AS files,
+  CASE coalesce(c.files, 0) WHEN 0 THEN 'missing' WHEN 1 THEN 'ok' ELSE 'duplicate' END AS status
+FROM grid g LEFT JOIN counts c USING (district, year, kind)
+UNION ALL
+SELECT c.district, c.year, c.kind, c.files, 'unexpected' FROM counts c
+WHERE NOT EXISTS (SELECT 1 FROM grid g WHERE g.district = c.district AND g.year = c.year AND g.kind = c.kind)"""
+
+AUDIT_EMPTY_FILES_SQL = f"""WITH {MANIFEST_CTE}
+SELECT path, district, year, kind FROM assigned WHERE size_bytes = 0"""
+
+AUDIT_FILE_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT root, rel_path, entry_type FROM file_listing
+           WHERE root = '/srv/popsim/downloads/batch-2026-05-11-09-30-12'),
+folders AS (SELECT DISTINCT rel_path AS folder FROM r WHERE entry_type = 'dir' AND rel_path NOT LIKE '%/%'),
+counts AS (SELECT f.folder, (SELECT count(*) FROM r WHERE r.entry_type = 'file'
+                              AND starts_with(r.rel_path, f.folder || '/')) AS files FROM folders f)
+SELECT folder, files FROM counts WHERE files <> 69"""
+
+ROOT_OVERLAP_SQL = f"""WITH {MANIFEST_CTE}
+SELECT district, count(DISTINCT root) AS roots, count(DISTINCT root) = 3 AS in_all_roots
+FROM manifest WHERE district IS NOT NULL GROUP BY district HAVING count(DISTINCT root) >= 2"""
+
+MISSING_SIM_OUTPUTS_SQL = """
+WITH expected AS (
+  SELECT s.code AS district, 'ssm_' || s.code || '_MSOA11_ppp_' || y.year || '.csv' AS file_name
+  FROM source_districts s CROSS JOIN (SELECT unnest(range(2011, 2040)) AS year) y
+  UNION ALL SELECT s.code, 'ssm_hh_' || s.code || '_OA11_' || y.year || '.csv'
+  FROM source_districts s CROSS JOIN (SELECT unnest(range(2011, 2040)) AS year) y
+  UNION ALL SELECT s.code, 'ass_' || s.code || '_MSOA11_' || y.year || '.csv'
+  FROM source_districts s CROSS JOIN (SELECT unnest([2012, 2020, 2022, 2032, 2039]) AS year) y
+  UNION ALL SELECT s.code, 'ass_hh_' || s.code || '_OA11_' || y.year || '.csv'
+  FROM source_districts s CROSS JOIN (SELECT unnest([2012, 2020, 2022, 2032, 2039]) AS year) y
+  UNION ALL SELECT s.code, 'hh_' || s.code || '_OA11_2011.csv' FROM source_districts s
+)
+SELECT e.district, e.file_name FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM file_listing f WHERE f.root = '/srv/popsim/sim_output' AND f.entry_type = 'file'
+                  AND f.rel_path = 'simulation/data/' || e.file_name)"""
+
+AUDIT_PUBLISHED_SQL = f"""WITH {MANIFEST_CTE},
+grid AS (SELECT t.code AS district, y.year, k.kind FROM target_districts t
+         CROSS JOIN (SELECT unnest([2012, 2020, 2022, 2032, 2039]) AS year) y
+         CROSS JOIN (SELECT unnest(['ass', 'ass_hh']) AS kind) k),
+checks AS (
+  SELECT 'missing_district' AS "check",
+    (SELECT count(*) FROM target_districts t WHERE NOT EXISTS (SELECT 1 FROM assigned a WHERE a.district = t.code))
+      AS violations
+  UNION ALL SELECT 'grid', (SELECT count(*) FROM grid g WHERE (SELECT count(*) FROM assigned a
+      WHERE a.district = g.district AND a.year = g.year AND a.kind = g.kind) <> 1)
+  UNION ALL SELECT 'empty_file', (SELECT count(*) FROM assigned a
+      WHERE a.size_bytes = 0 AND a.district IN (SELECT code FROM target_districts))
+  UNION ALL SELECT 'shared_district', (SELECT count(*) FROM (SELECT district FROM manifest
+      WHERE district IS NOT NULL GROUP BY district HAVING count(DISTINCT root) >= 2))
+)
+SELECT "check", violations, violations = 0 AS passed FROM checks"""

@@ -277,3 +277,91 @@ def _union(parts: Sequence[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the cell checks; the test suite compares the
+# operators with it.
+
+_ID_COLUMNS = (
+    ("person_projection", "pid", None),
+    ("household_projection", "hid", None),
+    ("person_assignment", "pid", "hid"),
+    ("household_assignment", "hid", "hrpid"),
+)
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, '{c}' AS "column",
+       count({e}) - count(DISTINCT {e}) AS violations FROM {t} GROUP BY district, year) WHERE violations > 0"""
+    for t, c, e in (
+        ("person_projection", "pid", "pid"),
+        ("household_projection", "hid", "hid"),
+        ("person_assignment", "pid", "pid"),
+        ("household_assignment", "hid", "hid"),
+        ("household_assignment", "hrpid", "CASE WHEN hrpid <> -1 THEN hrpid END"),
+    )
+)
+
+CHECK_ID_BOUNDS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, '{c}' AS "column",
+       count(*) FILTER (WHERE {c} < {b}) AS violations, min({c}) AS min_value FROM {t} GROUP BY district, year)
+       WHERE violations > 0"""
+    for t, i, link in _ID_COLUMNS
+    for c, b in ((i, 0),) + (((link, -1),) if link else ())
+)
+
+CHECK_SINGLE_AREA_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, {k} AS key_value,
+       count(DISTINCT area) AS areas, count(*) AS rows FROM {t}
+       WHERE {k} IS NOT NULL AND {k} <> -1 GROUP BY district, year, {k} HAVING count(DISTINCT area) > 1"""
+    for t, k in (("person_assignment", "hid"), ("household_assignment", "hrpid"))
+)
+
+CHECK_REFERENCES_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS kind, a.district, CAST(a.year AS INTEGER) AS year, a.row_pos, '{c}' AS "column",
+       a.{c} AS value FROM {t} a
+       WHERE {skip} NOT EXISTS (SELECT 1 FROM {ref} r WHERE r.district = a.district AND r.year = a.year
+                                AND r.{rc} = a.{c})"""
+    for t, c, ref, rc, skip in (
+        ("person_assignment", "pid", "person_projection", "pid", ""),
+        ("person_assignment", "hid", "household_projection", "hid", "a.hid IS NOT NULL AND a.hid <> -1 AND"),
+        ("household_assignment", "hid", "household_projection", "hid", ""),
+        ("household_assignment", "hrpid", "person_projection", "pid", "a.hrpid IS NOT NULL AND a.hrpid <> -1 AND"),
+    )
+)
+
+CHECK_HEAD_MEMBERSHIP_SQL = """
+SELECT h.district, CAST(h.year AS INTEGER) AS year, h.row_pos, h.hid, h.hrpid,
+  (SELECT count(*) FROM person_assignment p WHERE p.district = h.district AND p.year = h.year AND p.pid = h.hrpid)
+    AS person_rows,
+  (SELECT p.hid FROM person_assignment p WHERE p.district = h.district AND p.year = h.year AND p.pid = h.hrpid
+   ORDER BY p.row_pos LIMIT 1) AS head_hid
+FROM household_assignment h
+WHERE h.hrpid IS NOT NULL AND h.hrpid <> -1
+  AND NOT EXISTS (SELECT 1 FROM person_assignment p WHERE p.district = h.district AND p.year = h.year
+                  AND p.pid = h.hrpid AND p.hid = h.hid)"""
+
+PROJECTION_ASSIGNMENT_GAP_SQL = """
+WITH cells AS (
+  SELECT DISTINCT district, year FROM (
+    SELECT district, year FROM person_projection UNION ALL SELECT district, year FROM household_projection
+    UNION ALL SELECT district, year FROM person_assignment UNION ALL SELECT district, year FROM household_assignment)
+  WHERE year IN (2012, 2020, 2022, 2032, 2039)
+),
+pp AS (SELECT DISTINCT district, year, pid AS id FROM person_projection WHERE pid IS NOT NULL),
+pa AS (SELECT DISTINCT district, year, pid AS id FROM person_assignment WHERE pid IS NOT NULL),
+hp AS (SELECT DISTINCT district, year, hid AS id FROM household_projection WHERE hid IS NOT NULL),
+ha AS (SELECT DISTINCT district, year, hid AS id FROM household_assignment WHERE hid IS NOT NULL)
+SELECT c.district, CAST(c.year AS INTEGER) AS year,
+  (SELECT count(*) FROM pp WHERE pp.district = c.district AND pp.year = c.year) AS projected_people,
+  (SELECT count(*) FROM pa WHERE pa.district = c.district AND pa.year = c.year) AS assigned_people,
+  (SELECT count(*) FROM pp WHERE pp.district = c.district AND pp.year = c.year
+     AND pp.id NOT IN (SELECT id FROM pa WHERE pa.district = c.district AND pa.year = c.year)) AS missing_people,
+  (SELECT count(*) FROM pa WHERE pa.district = c.district AND pa.year = c.year
+     AND pa.id NOT IN (SELECT id FROM pp WHERE pp.district = c.district AND pp.year = c.year)) AS unknown_people,
+  (SELECT count(*) FROM hp WHERE hp.district = c.district AND hp.year = c.year) AS projected_households,
+  (SELECT count(*) FROM ha WHERE ha.district = c.district AND ha.year = c.year) AS assigned_households,
+  (SELECT count(*) FROM hp WHERE hp.district = c.district AND hp.year = c.year
+     AND hp.id NOT IN (SELECT id FROM ha WHERE ha.district = c.district AND ha.year = c.year)) AS missing_households,
+  (SELECT count(*) FROM ha WHERE ha.district = c.district AND ha.year = c.year
+     AND ha.id NOT IN (SELECT id FROM hp WHERE hp.district = c.district AND hp.year = c.year)) AS unknown_households
+FROM cells c"""

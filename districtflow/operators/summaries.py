@@ -235,3 +235,88 @@ def communal_establishments(households: DataFrame, members: DataFrame) -> DataFr
             F.col("places").cast("long"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the summaries; the test suite compares the
+# operators with it.
+
+def _summary_sql(body: str) -> str:
+    from .crosswalk import CODE_MAP_CTE
+
+    return f"WITH {CODE_MAP_CTE}, {body}"
+
+
+_PROJ = "(SELECT unnest(range(2011, 2040)) AS year)"
+_SNAPS = "(SELECT unnest([2012, 2020, 2022, 2032, 2039]) AS year)"
+
+POPULATION_BY_DISTRICT_YEAR_SQL = _summary_sql(f"""
+grid AS (SELECT t.code AS district, y.year FROM target_districts t CROSS JOIN {_PROJ} y)
+SELECT g.district, CAST(g.year AS INTEGER) AS year,
+  (SELECT count(*) FROM person_projection p JOIN members m ON p.district = m.source
+   WHERE m.target = g.district AND p.year = g.year) AS people,
+  (SELECT count(*) FROM household_projection h JOIN members m ON h.district = m.source
+   WHERE m.target = g.district AND h.year = g.year) AS households
+FROM grid g""")
+
+POPULATION_CHANGE_SQL = _summary_sql(f"""
+grid AS (SELECT t.code AS district, y.year FROM target_districts t CROSS JOIN {_PROJ} y),
+pp AS (SELECT g.district, g.year, (SELECT count(*) FROM person_projection p JOIN members m ON p.district = m.source
+   WHERE m.target = g.district AND p.year = g.year) AS people FROM grid g)
+SELECT a.district, CAST(a.year AS INTEGER) AS year, a.people, b.people AS previous, a.people - b.people AS change,
+  CASE WHEN b.people = 0 THEN NULL ELSE 100.0 * (a.people - b.people) / b.people END AS change_pct
+FROM pp a JOIN pp b ON a.district = b.district AND b.year = a.year - 1""")
+
+POPULATION_BY_AREA_SQL = _summary_sql("""
+x AS (SELECT m.target AS district, p.year, p.area, p.district AS src, p.hid
+      FROM person_assignment p JOIN members m ON p.district = m.source
+      WHERE p.year IN (2012, 2020, 2022, 2032, 2039))
+SELECT district, CAST(year AS INTEGER) AS year, area, count(*) AS people,
+  count(DISTINCT (src, hid)) FILTER (WHERE hid IS NOT NULL AND hid <> -1) AS households
+FROM x GROUP BY district, year, area""")
+
+_SIZED = """
+sized AS (
+  SELECT m.target AS district, h.year, h.tenure, h.hrpid, h.hid,
+    (SELECT count(*) FROM person_assignment p WHERE p.district = h.district AND p.year = h.year AND p.hid = h.hid
+     AND p.hid <> -1) AS size
+  FROM household_assignment h JOIN members m ON h.district = m.source
+  WHERE h.year IN (2012, 2020, 2022, 2032, 2039)
+)"""
+
+HOUSEHOLD_SIZE_DISTRIBUTION_SQL = _summary_sql(_SIZED + """
+SELECT district, CAST(year AS INTEGER) AS year, CAST(size AS BIGINT) AS size, count(*) AS households
+FROM sized GROUP BY district, year, size""")
+
+TENURE_BY_DISTRICT_SQL = _summary_sql(_SIZED + """
+SELECT district, CAST(year AS INTEGER) AS year, tenure, count(*) AS households, CAST(sum(size) AS BIGINT) AS residents
+FROM sized GROUP BY district, year, tenure""")
+
+ASSIGNMENT_COVERAGE_SQL = _summary_sql(_SIZED + f""",
+grid AS (SELECT t.code AS district, y.year FROM target_districts t CROSS JOIN {_SNAPS} y),
+ppl AS (SELECT m.target AS district, p.year, count(*) AS people,
+          count(*) FILTER (WHERE p.hid <> -1) AS assigned, count(*) FILTER (WHERE p.hid = -1) AS unassigned,
+          count(*) FILTER (WHERE p.hid IS NULL) AS null_links
+        FROM person_assignment p JOIN members m ON p.district = m.source GROUP BY 1, 2),
+hh AS (SELECT district, year, count(*) AS households, count(*) FILTER (WHERE hrpid <> -1) AS with_head,
+          count(*) FILTER (WHERE size = 0) AS empty FROM sized GROUP BY 1, 2)
+SELECT g.district, CAST(g.year AS INTEGER) AS year,
+  coalesce(p.people, 0) AS people, coalesce(p.assigned, 0) AS assigned, coalesce(p.unassigned, 0) AS unassigned,
+  coalesce(p.null_links, 0) AS null_links, coalesce(h.households, 0) AS households,
+  coalesce(h.with_head, 0) AS with_head, coalesce(h.empty, 0) AS empty
+FROM grid g LEFT JOIN ppl p ON p.district = g.district AND p.year = g.year
+LEFT JOIN hh h ON h.district = g.district AND h.year = g.year""")
+
+AGE_SEX_PROFILE_SQL = _summary_sql("""
+x AS (SELECT m.target AS district, p.year, p.sex,
+        CASE WHEN p.age IS NULL THEN NULL WHEN p.age >= 85 THEN 85 ELSE CAST(floor(p.age / 5) * 5 AS INTEGER) END
+          AS age_band
+      FROM person_projection p JOIN members m ON p.district = m.source WHERE p.year BETWEEN 2011 AND 2039)
+SELECT district, CAST(year AS INTEGER) AS year, sex, CAST(age_band AS INTEGER) AS age_band, count(*) AS people
+FROM x GROUP BY district, year, sex, age_band""")
+
+COMMUNAL_ESTABLISHMENTS_SQL = _summary_sql("""
+x AS (SELECT m.target AS district, h.year, h.communal_size
+      FROM household_projection h JOIN members m ON h.district = m.source
+      WHERE h.year BETWEEN 2011 AND 2039 AND h.communal_size >= 0)
+SELECT district, CAST(year AS INTEGER) AS year, count(*) AS establishments,
+  CAST(sum(communal_size) AS BIGINT) AS places FROM x GROUP BY district, year""")

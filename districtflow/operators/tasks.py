@@ -117,3 +117,55 @@ def districts_to_rerun(status: DataFrame, sources: DataFrame, folder_files: Data
         "district", "status", "files",
         F.when(bad_task & bad_files, "both").when(bad_task, "task").otherwise("files").alias("reason"),
     )
+
+
+# Reference SQL (DuckDB) for the task-log reductions; the test suite
+# compares the operators with it.
+
+_RANKED = """
+obs AS (SELECT DISTINCT * FROM task_states),
+ranked AS (
+  SELECT *, CASE state WHEN 'active' THEN 0 WHEN 'running' THEN 1 WHEN 'completed' THEN 2 END AS r FROM obs
+)"""
+
+LATEST_TASK_STATE_SQL = f"""WITH {_RANKED}
+SELECT job_id, task_id, district, state, exit_code, started_at, ended_at, reported_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id, task_id
+                               ORDER BY reported_at DESC, r DESC NULLS LAST, exit_code DESC NULLS LAST,
+                                        district DESC NULLS LAST, state DESC NULLS LAST, node_id DESC NULLS LAST, started_at DESC NULLS LAST, ended_at DESC NULLS LAST, failure_info DESC NULLS LAST) AS n
+  FROM ranked) WHERE n = 1"""
+
+DISTRICT_RUN_STATUS_SQL = f"""WITH {_RANKED},
+latest AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY district
+                               ORDER BY reported_at DESC, r DESC NULLS LAST, exit_code DESC NULLS LAST,
+                               job_id DESC, task_id DESC, state DESC NULLS LAST, node_id DESC NULLS LAST, started_at DESC NULLS LAST, ended_at DESC NULLS LAST, failure_info DESC NULLS LAST) AS n
+  FROM ranked) WHERE n = 1),
+jobs AS (SELECT district, count(DISTINCT job_id) AS jobs FROM obs GROUP BY district),
+codes AS (SELECT code AS district FROM source_districts UNION SELECT district FROM obs)
+SELECT c.district,
+  CASE WHEN l.state IS NULL THEN 'not_submitted'
+       WHEN l.state = 'completed' AND l.exit_code = 0 THEN 'succeeded'
+       WHEN l.state = 'completed' THEN 'failed' ELSE 'unfinished' END AS status,
+  coalesce(j.jobs, 0) AS jobs, l.job_id AS last_job_id
+FROM codes c LEFT JOIN latest l ON l.district = c.district LEFT JOIN jobs j ON j.district = c.district"""
+
+TASK_RUNTIMES_SQL = f"""WITH {_RANKED}
+SELECT job_id, task_id, district, node_id, coalesce(exit_code = 0, false) AS succeeded,
+  (epoch_us(ended_at) - epoch_us(started_at)) / 3600000000.0 AS hours
+FROM (SELECT *, row_number() OVER (PARTITION BY job_id, task_id ORDER BY reported_at DESC, exit_code DESC NULLS LAST,
+                                        district DESC NULLS LAST, state DESC NULLS LAST, node_id DESC NULLS LAST, started_at DESC NULLS LAST, ended_at DESC NULLS LAST, failure_info DESC NULLS LAST) AS n
+      FROM ranked WHERE state = 'completed' AND started_at IS NOT NULL AND ended_at IS NOT NULL) WHERE n = 1"""
+
+TASK_FAILURES_SQL = f"""WITH {_RANKED},
+failed AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY job_id, task_id ORDER BY reported_at DESC, exit_code DESC NULLS LAST,
+                                        district DESC NULLS LAST, state DESC NULLS LAST, node_id DESC NULLS LAST, started_at DESC NULLS LAST, ended_at DESC NULLS LAST, failure_info DESC NULLS LAST) AS n
+  FROM ranked WHERE state = 'completed' AND coalesce(exit_code, 1) <> 0) WHERE n = 1),
+lines AS (SELECT job_id, task_id,
+  list_filter(list_transform(string_split(failure_info, chr(10)),
+              lambda x: trim(regexp_replace(x, chr(13) || '$', ''), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))),
+              lambda x: x <> '') AS l FROM failed)
+SELECT f.job_id, f.task_id, f.district, f.exit_code, f.ended_at,
+  CASE WHEN len(l.l) > 0 THEN l.l[-1] END AS last_line
+FROM failed f JOIN lines l USING (job_id, task_id)"""
