@@ -491,3 +491,119 @@ def harmonise_districts(spark: SparkSession, folder: str) -> DataFrame:
     out = new_output_dir(spark, "harmonised")
     result = harmonise_plan.harmonise(spark, pop, lk, out)
     return harmonise_plan.harmonised_view(result.tables)
+
+
+def _harmonised(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Harmonised tables of all kinds, payload included, without writing."""
+    return harmonise_plan.harmonised_tables(read_population(spark, folder), read_lookups(spark, folder))
+
+
+def people_with_households(spark: SparkSession, folder: str) -> DataFrame:
+    """Harmonised assigned people with their household's attributes."""
+    from .operators import linked
+
+    t = _harmonised(spark, folder)
+    return linked.people_with_households(t["person_assignment"], t["household_assignment"])
+
+
+def household_heads(spark: SparkSession, folder: str) -> DataFrame:
+    """Harmonised households with their head's age and sex."""
+    from .operators import linked
+
+    t = _harmonised(spark, folder)
+    return linked.household_heads(t["person_assignment"], t["household_assignment"])
+
+
+# Writers and publishing ------------------------------------------------------------------
+
+
+def sink_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four population tables partitioned by district and year."""
+    from .sinks.population import sink_population as sink
+
+    pop = read_population(spark, folder)
+    return sink(spark, {k.name: pop.table(k.name) for k in KINDS}, new_output_dir(spark, "population"))
+
+
+def sink_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliver the output of every district whose simulation task succeeded."""
+    from .sinks.population import sink_by_district as deliver
+
+    pop = read_population(spark, folder)
+    status = tasks.district_run_status(
+        read_table(spark, folder, "task_states"), read_table(spark, folder, "source_districts")
+    )
+    ok = status.filter(F.col("status") == "succeeded").select("district")
+    return deliver(spark, {k.name: pop.table(k.name) for k in KINDS}, ok, new_output_dir(spark, "delivered"))
+
+
+def export_flat_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Harmonised output as one named CSV file per kind, district and year."""
+    from .sinks.population import export_flat_files as export
+
+    pop = read_population(spark, folder)
+    lk = read_lookups(spark, folder)
+    result = harmonise_plan.harmonise(spark, pop, lk, new_output_dir(spark, "harmonised"))
+    return export(spark, result.tables, new_output_dir(spark, "exported"))
+
+
+def publish_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Harmonised snapshot-year output laid out by country, year and district."""
+    from .plans.publish import publish_country_year as publish
+
+    pop = read_population(spark, folder)
+    lk = read_lookups(spark, folder)
+    result = harmonise_plan.harmonise(spark, pop, lk, new_output_dir(spark, "harmonised"))
+    return publish(spark, result.tables, new_output_dir(spark, "published"))
+
+
+def publish_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan of the update-only copy of snapshot-year simulation files (dry run)."""
+    from .plans.publish import publish_plan
+
+    plan = publish_plan(_listing(spark, folder), DEFAULT_LAYOUT.sim_output_root, DEFAULT_LAYOUT.published_root,
+                        DEFAULT_LAYOUT.sim_data_dir)
+    return plan.select("source_path", "target_path", "country", "year", "action")
+
+
+def refresh_rerun_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Target districts made stale by re-simulated source districts."""
+    from .plans.publish import publish_plan, refresh_targets
+
+    plan = publish_plan(_listing(spark, folder), DEFAULT_LAYOUT.sim_output_root, DEFAULT_LAYOUT.published_root,
+                        DEFAULT_LAYOUT.sim_data_dir)
+    return refresh_targets(plan.filter(F.col("action") == "newer"), _members(spark, folder))
+
+
+# Streaming -----------------------------------------------------------------------------------
+
+
+def _run_stream(spark: SparkSession, start, schema: str) -> DataFrame:
+    out = new_output_dir(spark, "stream")
+    query = start(f"{out}/checkpoint", f"{out}/result")
+    query.awaitTermination()
+    from .sinks.files import exists
+
+    if not exists(spark, f"{out}/result"):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(f"{out}/result")
+
+
+def monitor_task_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Tasks per job and phase, maintained from the streamed task log."""
+    from .streaming.monitor import monitor_task_states as monitor
+
+    return _run_stream(spark, lambda cp, res: monitor(spark, folder, "task_states*.parquet", cp, res),
+                       "job_id string, phase string, tasks long")
+
+
+def stream_download_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Files per download folder, maintained from the streamed listing."""
+    from .streaming.monitor import stream_download_progress as track
+
+    return _run_stream(
+        spark,
+        lambda cp, res: track(spark, folder, "file_listing*.parquet", DEFAULT_LAYOUT.download_root,
+                              FILES_PER_DISTRICT, cp, res),
+        "folder string, files long, complete boolean, last_modified timestamp",
+    )
