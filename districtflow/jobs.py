@@ -607,3 +607,13 @@ def stream_download_progress(spark: SparkSession, folder: str) -> DataFrame:
                               FILES_PER_DISTRICT, cp, res),
         "folder string, files long, complete boolean, last_modified timestamp",
     )
+
+
+def harmonise_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Resumable harmonise run; returns the committed harmonised rows."""
+    from .plans.resume import harmonise_resumable
+
+    tables = harmonise_resumable(
+        spark, read_population(spark, folder), read_lookups(spark, folder), new_output_dir(spark, "resumable")
+    )
+    return harmonise_plan.harmonised_view(tables)
