@@ -89,9 +89,8 @@ def _list_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 if kind is None:
                     continue
                 rel = e.path[len(root.rstrip("/")) + 1 :]
-                rows.append(
-                    (root, rel, kind, e.size if kind == "file" else None, e.mtime)
-                )
+                mtime = pd.Timestamp(e.mtime_ns // 1000, unit="us", tz="UTC") if e.mtime_ns is not None else None
+                rows.append((root, rel, kind, e.size if kind == "file" else None, mtime))
         yield pd.DataFrame(rows, columns=[f.name for f in LISTING_SCHEMA.fields])
 
 
