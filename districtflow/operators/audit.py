@@ -257,3 +257,33 @@ checks AS (
       WHERE district IS NOT NULL GROUP BY district HAVING count(DISTINCT root) >= 2))
 )
 SELECT "check", violations, violations = 0 AS passed FROM checks"""
+
+STREAM_DOWNLOAD_PROGRESS_SQL = """
+WITH r AS (SELECT DISTINCT root, rel_path, entry_type, modified_at FROM file_listing
+           WHERE root = '/srv/popsim/downloads/batch-2026-05-11-09-30-12'),
+folders AS (SELECT DISTINCT rel_path AS folder FROM r WHERE entry_type = 'dir' AND rel_path NOT LIKE '%/%')
+SELECT f.folder,
+  (SELECT count(DISTINCT rel_path) FROM r WHERE r.entry_type = 'file' AND starts_with(r.rel_path, f.folder || '/'))
+    AS files,
+  (SELECT count(DISTINCT rel_path) FROM r WHERE r.entry_type = 'file' AND starts_with(r.rel_path, f.folder || '/'))
+    >= 69 AS complete,
+  (SELECT max(modified_at) FROM r WHERE r.entry_type = 'file' AND starts_with(r.rel_path, f.folder || '/'))
+    AS last_modified
+FROM folders f"""
+
+PUBLISH_INCREMENTAL_SQL = """
+WITH src AS (SELECT DISTINCT rel_path, size_bytes, modified_at, substr(rel_path, 17) AS name FROM file_listing
+             WHERE root = '/srv/popsim/sim_output' AND entry_type = 'file' AND starts_with(rel_path, 'simulation/data/')
+               AND position('/' IN substr(rel_path, 17)) = 0),
+combos AS (SELECT * FROM (VALUES ('E', 'England'), ('W', 'Wales'), ('S', 'Scotland')) c(letter, country)
+           CROSS JOIN (SELECT unnest([2012, 2020, 2022, 2032, 2039]) AS year)),
+cand AS (SELECT s.*, c.country, c.year FROM src s JOIN combos c ON s.name GLOB '*_' || c.letter || '*_' || c.year || '.csv'),
+tgt AS (SELECT DISTINCT rel_path, size_bytes, modified_at FROM file_listing
+        WHERE root = '/srv/popsim/collated/main' AND entry_type = 'file')
+SELECT '/srv/popsim/sim_output/' || c.rel_path AS source_path,
+  '/srv/popsim/collated/main/' || c.country || '/' || c.year || '/' || c.name AS target_path,
+  c.country, CAST(c.year AS INTEGER) AS year,
+  CASE WHEN t.rel_path IS NULL THEN 'new' WHEN c.modified_at > t.modified_at THEN 'newer'
+       WHEN c.modified_at = t.modified_at AND c.size_bytes IS DISTINCT FROM t.size_bytes THEN 'size'
+       ELSE 'skip' END AS action
+FROM cand c LEFT JOIN tgt t ON t.rel_path = c.country || '/' || c.year || '/' || c.name"""

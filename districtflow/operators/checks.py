@@ -365,3 +365,89 @@ SELECT c.district, CAST(c.year AS INTEGER) AS year,
   (SELECT count(*) FROM ha WHERE ha.district = c.district AND ha.year = c.year
      AND ha.id NOT IN (SELECT id FROM hp WHERE hp.district = c.district AND hp.year = c.year)) AS unknown_households
 FROM cells c"""
+
+# Columns of the four population tables, as stored.
+TABLE_COLUMNS = {
+    "person_projection": ("district", "year", "row_pos", "pid", "area", "sex", "age", "ethnicity"),
+    "household_projection": (
+        "district", "year", "row_pos", "hid", "area", "dwelling_type", "tenure", "rooms", "bedrooms", "occupants",
+        "central_heating", "composition", "hrp_nssec", "hrp_ethnicity", "communal_size",
+    ),
+    "person_assignment": ("district", "year", "row_pos", "pid", "hid", "area", "sex", "age", "ethnicity"),
+    "household_assignment": (
+        "district", "year", "row_pos", "hid", "hrpid", "area", "dwelling_type", "tenure", "rooms", "bedrooms",
+        "occupants", "central_heating", "composition", "hrp_nssec", "hrp_ethnicity", "communal_size",
+    ),
+}
+
+CHECK_NO_NULLS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, '{c}' AS "column",
+       count(*) FILTER (WHERE "{c}" IS NULL) AS nulls FROM {t} GROUP BY district, year) WHERE nulls > 0"""
+    for t, cols in TABLE_COLUMNS.items()
+    for c in cols
+)
+
+_BOUNDS = {"person_projection": "pid < 0", "household_projection": "hid < 0",
+           "person_assignment": "pid < 0) + count(*) FILTER (WHERE hid < -1",
+           "household_assignment": "hid < 0) + count(*) FILTER (WHERE hrpid < -1"}
+_REPEATS = {"person_projection": "count(pid) - count(DISTINCT pid)",
+            "household_projection": "count(hid) - count(DISTINCT hid)",
+            "person_assignment": "count(pid) - count(DISTINCT pid)",
+            "household_assignment": "count(hid) - count(DISTINCT hid) + count(CASE WHEN hrpid <> -1 THEN hrpid END)"
+                                    " - count(DISTINCT CASE WHEN hrpid <> -1 THEN hrpid END)"}
+
+QUALITY_REPORT_SQL = f"""
+WITH base AS ({" UNION ALL ".join(
+    f'''SELECT '{t}' AS kind, district, year, count(*) AS rows, {_REPEATS[t]} AS repeated_ids,
+       count(*) FILTER (WHERE {_BOUNDS[t]}) AS out_of_bounds,
+       {" + ".join(f'count(*) FILTER (WHERE "{c}" IS NULL)' for c in cols)} AS nulls
+       FROM {t} GROUP BY district, year'''
+    for t, cols in TABLE_COLUMNS.items())}),
+split AS (SELECT kind, district, year, count(*) AS n FROM ({CHECK_SINGLE_AREA_SQL}) GROUP BY ALL),
+dang AS (SELECT kind, district, year, count(*) AS n FROM ({CHECK_REFERENCES_SQL}) GROUP BY ALL)
+SELECT b.kind, b.district, CAST(b.year AS INTEGER) AS year, b.rows, b.repeated_ids, b.out_of_bounds, b.nulls,
+  coalesce(s.n, 0) AS split_groups, coalesce(d.n, 0) AS dangling
+FROM base b LEFT JOIN split s ON s.kind = b.kind AND s.district = b.district AND s.year = b.year
+LEFT JOIN dang d ON d.kind = b.kind AND d.district = b.district AND d.year = b.year"""
+
+FILTER_ASSIGNED_SQL = """
+SELECT 'person_assignment' AS kind, district, CAST(year AS INTEGER) AS year, row_pos, pid AS id, hid AS link
+FROM person_assignment WHERE hid IS NULL OR hid <> -1
+UNION ALL
+SELECT 'household_assignment', district, CAST(year AS INTEGER), row_pos, hid, hrpid
+FROM household_assignment WHERE hrpid IS NULL OR hrpid <> -1"""
+
+FORMAT_FILE_NAMES_SQL = """
+SELECT DISTINCT 'person_projection' AS kind, district, CAST(year AS INTEGER) AS year,
+  'ssm_' || district || '_MSOA11_ppp_' || lpad(CAST(year AS VARCHAR), 4, '0') || '.csv' AS file_name FROM person_projection
+UNION ALL SELECT DISTINCT 'household_projection', district, CAST(year AS INTEGER),
+  'ssm_hh_' || district || '_OA11_' || lpad(CAST(year AS VARCHAR), 4, '0') || '.csv' FROM household_projection
+UNION ALL SELECT DISTINCT 'person_assignment', district, CAST(year AS INTEGER),
+  'ass_' || district || '_MSOA11_' || lpad(CAST(year AS VARCHAR), 4, '0') || '.csv' FROM person_assignment
+UNION ALL SELECT DISTINCT 'household_assignment', district, CAST(year AS INTEGER),
+  'ass_hh_' || district || '_OA11_' || lpad(CAST(year AS VARCHAR), 4, '0') || '.csv' FROM household_assignment"""
+
+DERIVE_COUNTRY_SQL = """
+WITH codes AS (
+  SELECT district AS code FROM person_projection UNION SELECT district FROM household_projection
+  UNION SELECT district FROM person_assignment UNION SELECT district FROM household_assignment
+  UNION SELECT code FROM target_districts
+)
+SELECT c.code,
+  CASE WHEN c.code LIKE 'E%' THEN 'England' WHEN c.code LIKE 'W%' THEN 'Wales'
+       WHEN c.code LIKE 'S%' THEN 'Scotland' END AS country,
+  t.country AS listed_country
+FROM codes c LEFT JOIN target_districts t ON t.code = c.code"""
+
+SCAN_POPULATION_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year,
+       CAST(rank() OVER (PARTITION BY district, year ORDER BY row_pos) - 1 AS BIGINT) AS position,
+       {i} AS id, {link} AS link, area FROM {t}
+       WHERE district IN (SELECT code FROM source_districts) AND year BETWEEN 2011 AND 2039 {extra}"""
+    for t, i, link, extra in (
+        ("person_projection", "pid", "CAST(NULL AS BIGINT)", ""),
+        ("household_projection", "hid", "CAST(NULL AS BIGINT)", ""),
+        ("person_assignment", "pid", "hid", "AND year IN (2012, 2020, 2022, 2032, 2039)"),
+        ("household_assignment", "hid", "hrpid", "AND year IN (2012, 2020, 2022, 2032, 2039)"),
+    )
+)

@@ -313,7 +313,7 @@ REKEY_ASSIGNED_CTE = (
                        linkt="person_projection", snap=_SNAP)
 )
 
-_PROJECTED_MERGE = """
+PROJECTED_MERGE_CTE = """
 pm_{t} AS (
   SELECT s.new_code AS district, q.year,
     (SELECT coalesce(sum(z.n), 0) FROM off_{t} z WHERE z.new_code = s.new_code AND z.year = q.year AND z.ord < s.ord)
@@ -325,13 +325,13 @@ pm_{t} AS (
        AND mp.old_id = q.id AND mp.ord = s.ord
 )"""
 
-def _with_code_map(body: str) -> str:
+def with_code_map(body: str) -> str:
     from .crosswalk import CODE_MAP_CTE
 
     return f"WITH {CODE_MAP_CTE}, {body}"
 
 
-ID_OFFSETS_SQL = _with_code_map(
+ID_OFFSETS_SQL = with_code_map(
     REKEY_PROJECTED_CTE
     + """
 SELECT 'person' AS id_kind, new_code AS district, CAST(year AS INTEGER) AS year, ord, old_code AS source_district,
@@ -341,7 +341,7 @@ SELECT 'household', new_code, CAST(year AS INTEGER), ord, old_code, CAST(n AS BI
 FROM start_household_projection"""
 )
 
-ID_MAP_SQL = _with_code_map(
+ID_MAP_SQL = with_code_map(
     REKEY_PROJECTED_CTE
     + """
 SELECT 'person' AS id_kind, new_code AS district, CAST(year AS INTEGER) AS year, old_code AS source_district,
@@ -350,12 +350,12 @@ UNION ALL
 SELECT 'household', new_code, CAST(year AS INTEGER), old_code, old_id, CAST(new_id AS BIGINT) FROM map_household_projection"""
 )
 
-MERGE_PROJECTIONS_SQL = _with_code_map(
+MERGE_PROJECTIONS_SQL = with_code_map(
     REKEY_PROJECTED_CTE
     + ","
-    + _PROJECTED_MERGE.format(t="person_projection")
+    + PROJECTED_MERGE_CTE.format(t="person_projection")
     + ","
-    + _PROJECTED_MERGE.format(t="household_projection")
+    + PROJECTED_MERGE_CTE.format(t="household_projection")
     + """
 SELECT 'person_projection' AS kind, district, CAST(year AS INTEGER) AS year, CAST(row_pos AS BIGINT) AS row_pos,
        CAST(id AS BIGINT) AS id, source_district, source_row_pos FROM pm_person_projection
@@ -368,12 +368,12 @@ _ASSIGNED_SELECT = """
 SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, CAST(row_pos AS BIGINT) AS row_pos,
        CAST(new_id AS BIGINT) AS id, CAST(new_link AS BIGINT) AS link, source_district, source_row_pos FROM m_{t}"""
 
-MERGE_ASSIGNMENTS_SQL = _with_code_map(
+MERGE_ASSIGNMENTS_SQL = with_code_map(
     REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
     + _ASSIGNED_SELECT.format(t="person_assignment") + " UNION ALL " + _ASSIGNED_SELECT.format(t="household_assignment")
 )
 
-MERGED_DISTRICT_SUMMARY_SQL = _with_code_map(
+MERGED_DISTRICT_SUMMARY_SQL = with_code_map(
     REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
     + """
 SELECT district, CAST(year AS INTEGER) AS year, count(*) AS people,
@@ -387,14 +387,14 @@ _REMAP_SELECT = """
 SELECT '{t}' AS kind, district, CAST(year AS INTEGER) AS year, source_district, source_row_pos,
        CAST({old} AS BIGINT) AS {old_name}, CAST({new} AS BIGINT) AS {new_name} FROM m_{t}"""
 
-REMAP_PRIMARY_KEY_SQL = _with_code_map(
+REMAP_PRIMARY_KEY_SQL = with_code_map(
     REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
     + _REMAP_SELECT.format(t="person_assignment", old="old_id", new="pk_id", old_name="old_id", new_name="new_id")
     + " UNION ALL "
     + _REMAP_SELECT.format(t="household_assignment", old="old_id", new="pk_id", old_name="old_id", new_name="new_id")
 )
 
-REMAP_FOREIGN_KEY_SQL = _with_code_map(
+REMAP_FOREIGN_KEY_SQL = with_code_map(
     REKEY_PROJECTED_CTE + "," + REKEY_ASSIGNED_CTE
     + _REMAP_SELECT.format(t="person_assignment", old="old_link", new="new_link", old_name="old_link",
                            new_name="new_link")
@@ -409,7 +409,7 @@ ROW_POSITION_SQL = " UNION ALL ".join(
     for t in ("person_projection", "household_projection", "person_assignment", "household_assignment")
 )
 
-RECODE_DISTRICTS_SQL = _with_code_map(
+RECODE_DISTRICTS_SQL = with_code_map(
     "x AS (SELECT 1)\n"
     + " UNION ALL ".join(
         f"""SELECT '{t}' AS kind, c.new_code AS district, CAST(r.year AS INTEGER) AS year, c.ord,

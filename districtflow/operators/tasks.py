@@ -169,3 +169,19 @@ lines AS (SELECT job_id, task_id,
 SELECT f.job_id, f.task_id, f.district, f.exit_code, f.ended_at,
   CASE WHEN len(l.l) > 0 THEN l.l[-1] END AS last_line
 FROM failed f JOIN lines l USING (job_id, task_id)"""
+
+DISTRICTS_TO_RERUN_SQL = f"""WITH status AS ({DISTRICT_RUN_STATUS_SQL}),
+files AS (SELECT DISTINCT rel_path FROM file_listing
+          WHERE root = '/srv/popsim/downloads/batch-2026-05-11-09-30-12' AND entry_type = 'file'),
+x AS (SELECT s.district, s.status,
+        (SELECT count(*) FROM files f WHERE starts_with(f.rel_path, s.district || '/')) AS files
+      FROM status s WHERE s.district IN (SELECT code FROM source_districts))
+SELECT district, status, files,
+  CASE WHEN status <> 'succeeded' AND files <> 69 THEN 'both' WHEN status <> 'succeeded' THEN 'task'
+       ELSE 'files' END AS reason
+FROM x WHERE status <> 'succeeded' OR files <> 69"""
+
+MONITOR_TASK_STATES_SQL = f"""WITH latest AS ({LATEST_TASK_STATE_SQL})
+SELECT job_id, CASE WHEN state = 'completed' AND exit_code = 0 THEN 'succeeded'
+                    WHEN state = 'completed' THEN 'failed' ELSE state END AS phase, count(*) AS tasks
+FROM latest GROUP BY ALL"""
