@@ -218,3 +218,19 @@ SELECT b.map_pos, b.old_code, b.new_code,
   b.new_code IN (SELECT code FROM target_districts) AS target_listed,
   b.old_code IN (SELECT code FROM source_districts) AS old_in_source
 FROM boundary_changes b"""
+
+RESOLVE_CODE_CHAINS_SQL = """
+WITH RECURSIVE real AS (SELECT * FROM boundary_changes WHERE old_code <> new_code),
+succ AS (SELECT old_code, arg_max(new_code, map_pos) AS nxt FROM real GROUP BY old_code),
+walk(code, cur, hops, seen, state) AS (
+  SELECT old_code, old_code, 0, [old_code], 'moving' FROM succ
+  UNION ALL
+  SELECT w.code, coalesce(s.nxt, w.cur), w.hops + CASE WHEN s.nxt IS NULL THEN 0 ELSE 1 END,
+         CASE WHEN s.nxt IS NULL THEN w.seen ELSE list_append(w.seen, s.nxt) END,
+         CASE WHEN s.nxt IS NULL THEN 'done' WHEN list_contains(w.seen, s.nxt) THEN 'cycle' ELSE 'moving' END
+  FROM walk w LEFT JOIN succ s ON s.old_code = w.cur WHERE w.state = 'moving'
+)
+SELECT code, CASE WHEN state = 'done' THEN cur END AS final_code,
+       CAST(CASE WHEN state = 'done' THEN hops END AS INTEGER) AS hops,
+       state = 'done' AND cur IN (SELECT code FROM target_districts) AS in_target
+FROM walk WHERE state <> 'moving'"""

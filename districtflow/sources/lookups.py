@@ -64,3 +64,18 @@ def scan_boundary_changes(boundary_changes: DataFrame) -> DataFrame:
         F.col("old_name"),
         F.col("new_name"),
     )
+
+
+# Reference SQL (DuckDB) stating what the scans return on valid lookups; the
+# test suite compares the scans with it.
+
+SCAN_SOURCE_DISTRICTS_SQL = "SELECT trim(code) AS code FROM source_districts"
+
+SCAN_TARGET_DISTRICTS_SQL = "SELECT trim(code) AS code, name, country FROM target_districts"
+
+SCAN_BOUNDARY_CHANGES_SQL = """
+SELECT CAST(rank() OVER (ORDER BY map_pos) - 1 AS BIGINT) AS crosswalk_pos, map_pos,
+       trim(old_code) AS old_code, trim(new_code) AS new_code, old_name, new_name
+FROM boundary_changes"""
+
+SELECT_DISTRICTS_SQL = "SELECT code, CAST(NULL AS INTEGER) AS position FROM target_districts"
