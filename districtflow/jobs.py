@@ -541,20 +541,16 @@ def export_flat_files(spark: SparkSession, folder: str) -> DataFrame:
     """Harmonised output as one named CSV file per kind, district and year."""
     from .sinks.population import export_flat_files as export
 
-    pop = read_population(spark, folder)
-    lk = read_lookups(spark, folder)
-    result = harmonise_plan.harmonise(spark, pop, lk, new_output_dir(spark, "harmonised"))
-    return export(spark, result.tables, new_output_dir(spark, "exported"))
+    tables = harmonise_plan.validated_tables(spark, read_population(spark, folder), read_lookups(spark, folder))
+    return export(spark, tables, new_output_dir(spark, "exported"))
 
 
 def publish_country_year(spark: SparkSession, folder: str) -> DataFrame:
     """Harmonised snapshot-year output laid out by country, year and district."""
     from .plans.publish import publish_country_year as publish
 
-    pop = read_population(spark, folder)
-    lk = read_lookups(spark, folder)
-    result = harmonise_plan.harmonise(spark, pop, lk, new_output_dir(spark, "harmonised"))
-    return publish(spark, result.tables, new_output_dir(spark, "published"))
+    tables = harmonise_plan.validated_tables(spark, read_population(spark, folder), read_lookups(spark, folder))
+    return publish(spark, tables, new_output_dir(spark, "published"))
 
 
 def publish_incremental(spark: SparkSession, folder: str) -> DataFrame:
