@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..errors import NoPredecessorError
+from ..functions.joins import broadcast_if_small
 from ..session import checkpoint_dir
 
 
@@ -121,50 +122,48 @@ def crosswalk_anomalies(source: DataFrame, target: DataFrame, changes: DataFrame
     )
 
 
-def resolve_code_chains(changes: DataFrame, target: DataFrame, max_hops: int | None = None) -> DataFrame:
+def resolve_code_chains(changes: DataFrame, target: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Follow the crosswalk through every hop to each old code's final code.
 
     The successor of a code is the ``new_code`` of its latest (greatest
-    ``map_pos``) non-self-mapping row. Each round advances every unfinished
-    walk by one hop; the number of rounds is bounded by the number of
-    distinct codes, and a walk that revisits a code is a cycle.
+    ``map_pos``) non-self-mapping row; a code without a successor is final.
+    The walk uses pointer doubling: every round joins the jump table with
+    itself, so after round ``r`` each code points ``2**r`` hops ahead (or at
+    its final code) and a chain of ``L`` hops needs about ``log2(L)`` rounds
+    instead of ``L``. Each round is checkpointed, which keeps its plan one
+    join deep. After ``ceil(log2(n)) + 1`` rounds for ``n`` codes, a code
+    that still points at a code with a successor can never reach a final
+    code: it lies on, or leads into, a cycle.
     """
     real = changes.filter(F.col("old_code") != F.col("new_code"))
-    succ = (
-        real.groupBy("old_code")
-        .agg(F.max_by("new_code", "map_pos").alias("_next"))
-        .withColumnRenamed("old_code", "_from")
-    )
-    succ = F.broadcast(succ)
-    walks = real.select(F.col("old_code").alias("code")).distinct().select(
-        "code",
-        F.col("code").alias("cur"),
-        F.lit(0).alias("hops"),
-        F.array("code").alias("seen"),
-        F.lit("moving").alias("state"),
+    succ = real.groupBy("old_code").agg(F.max_by("new_code", "map_pos").alias("_to"))
+    keys = succ.select(F.col("old_code").alias("_key"), F.lit(False).alias("_final"))
+    jump = succ.join(broadcast_if_small(keys), F.col("_to") == F.col("_key"), "left").select(
+        F.col("old_code").alias("code"),
+        F.col("_to").alias("cur"),
+        F.lit(1).cast("long").alias("hops"),
+        F.coalesce("_final", F.lit(True)).alias("final"),
     )
-    limit = max_hops if max_hops is not None else real.select("old_code").distinct().count() + 1
     checkpoint_dir(changes.sparkSession)
-    for step in range(limit + 1):
-        moving = walks.filter(F.col("state") == "moving")
-        if moving.limit(1).count() == 0:
+    jump = jump.checkpoint()
+    codes = jump.count()
+    rounds = max_rounds if max_rounds is not None else max(codes, 1).bit_length() + 1
+    for _ in range(rounds):
+        if jump.filter(~F.col("final")).limit(1).count() == 0:
             break
-        stepped = moving.join(succ, F.col("cur") == F.col("_from"), "left").select(
-            "code",
-            F.coalesce("_next", "cur").alias("cur"),
-            (F.col("hops") + F.when(F.col("_next").isNotNull(), 1).otherwise(0)).alias("hops"),
-            F.when(F.col("_next").isNotNull(), F.concat("seen", F.array("_next"))).otherwise(F.col("seen")).alias("seen"),
-            F.when(F.col("_next").isNull(), "done")
-            .when(F.array_contains("seen", F.col("_next")), "cycle")
-            .otherwise("moving")
-            .alias("state"),
+        ahead = jump.select(
+            F.col("code").alias("_key"), F.col("cur").alias("_cur"), F.col("hops").alias("_hops"),
+            F.col("final").alias("_final"),
         )
-        walks = walks.filter(F.col("state") != "moving").unionByName(stepped)
-        if step % 8 == 7:
-            walks = walks.checkpoint()
+        jump = jump.join(broadcast_if_small(ahead), F.col("cur") == F.col("_key"), "left").select(
+            "code",
+            F.coalesce("_cur", "cur").alias("cur"),
+            (F.col("hops") + F.coalesce("_hops", F.lit(0))).alias("hops"),
+            F.coalesce("_final", "final").alias("final"),
+        ).checkpoint()
     listed = target.select(F.col("code").alias("_t")).distinct().withColumn("_listed", F.lit(True))
-    done = F.col("state") == "done"
-    return walks.join(F.broadcast(listed), F.col("cur") == F.col("_t"), "left").select(
+    done = F.col("final")
+    return jump.join(F.broadcast(listed), F.col("cur") == F.col("_t"), "left").select(
         "code",
         F.when(done, F.col("cur")).alias("final_code"),
         F.when(done, F.col("hops")).cast("int").alias("hops"),

@@ -61,3 +61,38 @@ def test_select_districts(spark):
         select_districts(targets, codes=None, use_table=False)
     with pytest.raises(NoDistrictSourceError):
         select_districts(targets.withColumnRenamed("code", "LAD20CD"))
+
+
+def test_code_chains_long_cycles_and_repeats_match_walk(spark):
+    import duckdb
+
+    from districtflow.operators.crosswalk import RESOLVE_CODE_CHAINS_SQL, resolve_code_chains
+    from oracle import assert_same
+
+    # Made-up crosswalk: a five-hop chain, a two-code cycle with a code leading
+    # into it, a self-mapping, a code remapped twice (the later row wins) and
+    # a chain ending outside the target list.
+    rows = [
+        (1, "A1", "A2"), (2, "A2", "A3"), (3, "A3", "A4"), (4, "A4", "A5"), (5, "A5", "A6"),
+        (6, "X1", "X2"), (7, "X2", "X1"), (8, "W1", "X1"),
+        (9, "S1", "S1"),
+        (10, "R1", "Q1"), (11, "R1", "A6"),
+        (12, "U1", "U2"),
+    ]
+    changes = spark.createDataFrame(
+        [(p, o, n, o.lower(), n.lower()) for p, o, n in rows],
+        "map_pos long, old_code string, new_code string, old_name string, new_name string",
+    )
+    target = spark.createDataFrame([("A6", "a6", "England"), ("Q1", "q1", "England")],
+                                   "code string, name string, country string")
+    con = duckdb.connect()
+    con.register("boundary_changes", changes.toPandas())
+    con.register("target_districts", target.toPandas())
+    got = resolve_code_chains(changes, target)
+    assert_same(got, con, RESOLVE_CODE_CHAINS_SQL)
+    by_code = {r.code: r for r in got.collect()}
+    assert (by_code["A1"].final_code, by_code["A1"].hops, by_code["A1"].in_target) == ("A6", 5, True)
+    assert by_code["W1"].final_code is None and by_code["X2"].hops is None
+    assert (by_code["R1"].final_code, by_code["R1"].hops) == ("A6", 1)
+    assert (by_code["U1"].final_code, by_code["U1"].in_target) == ("U2", False)
+    assert "S1" not in by_code
