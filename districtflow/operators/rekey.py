@@ -23,7 +23,7 @@ one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,12 +41,15 @@ class CodeMap:
 
     ``rows`` has ``new_code, ord, old_code`` for every changed district and
     predecessor; ``old_codes`` lists the predecessor codes so that scans of
-    the population tables can skip every other district.
+    the population tables can skip every other district. ``stats`` keeps the
+    per-cell statistics of each table already scanned in this run (see
+    :func:`cell_stats`).
     """
 
     rows: DataFrame
     old_codes: tuple[str, ...]
     later_codes: tuple[str, ...]
+    stats: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     @classmethod
     def build(cls, source: DataFrame, target: DataFrame, changes: DataFrame, strict: bool = True) -> "CodeMap":
@@ -65,6 +68,34 @@ def predecessor_rows(table: DataFrame, cmap: CodeMap, years: Sequence[int]) -> D
     return table.filter(F.col("district").isin(list(cmap.old_codes)) & F.col("year").isin(list(years)))
 
 
+ID_COLUMNS = ("pid", "hid")
+
+
+def cell_stats(table: DataFrame, cmap: CodeMap, years: Sequence[int]) -> DataFrame:
+    """Rows and largest ids of every predecessor cell, as a local table.
+
+    One row per predecessor district and year present: ``old_code, year,
+    rows`` and ``max_<id>`` for each id column the table has. A merge run
+    needs these statistics of the same table several times (positions,
+    offsets, id maps, row checks); they come from one scan per table and set
+    of years, and a request for fewer years reuses the statistics of a
+    larger set.
+    """
+    wanted = {int(y) for y in years}
+    for held, years_held, stats in cmap.stats.get(id(table), ()):
+        if held is table and wanted <= years_held:
+            return stats.filter(F.col("year").isin(sorted(wanted)))
+    ids = [c for c in ID_COLUMNS if c in table.columns]
+    stats = small_table(
+        predecessor_rows(table, cmap, sorted(wanted))
+        .groupBy("district", "year")
+        .agg(F.count(F.lit(1)).alias("rows"), *[F.max(c).alias(f"max_{c}") for c in ids])
+        .withColumnRenamed("district", "old_code")
+    )
+    cmap.stats.setdefault(id(table), []).append((table, wanted, stats))
+    return stats
+
+
 def _year_grid(cmap: CodeMap, years: Sequence[int]) -> DataFrame:
     return cmap.rows.select(
         "new_code", "ord", "old_code", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year")
@@ -79,13 +110,8 @@ def constituent_offsets(table: DataFrame, id_col: str, cmap: CodeMap, years: Seq
     kept; ``out_start`` is the number of merged rows that precede the
     constituent in the merged cell.
     """
-    stats = (
-        predecessor_rows(table, cmap, years)
-        .groupBy("district", "year")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max(id_col).alias("max_id"))
-        .withColumnRenamed("district", "old_code")
-    )
-    cells = _year_grid(cmap, years).join(F.broadcast(small_table(stats)), ["old_code", "year"], "left")
+    stats = cell_stats(table, cmap, years).select("old_code", "year", "rows", F.col(f"max_{id_col}").alias("max_id"))
+    cells = _year_grid(cmap, years).join(F.broadcast(stats), ["old_code", "year"], "left")
     cells = cells.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
     merged_cell = Window.partitionBy("new_code", "year")
     before = merged_cell.orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
@@ -169,13 +195,8 @@ def recoded(table: DataFrame, cmap: CodeMap, years: Sequence[int], id_col: str |
     A source listed for two changed districts appears under both.
     """
     rows = positioned(table, cmap, years)
-    counts = (
-        predecessor_rows(table, cmap, years)
-        .groupBy("district", "year")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumnRenamed("district", "old_code")
-    )
-    cells = _year_grid(cmap, years).join(F.broadcast(small_table(counts)), ["old_code", "year"], "left")
+    counts = cell_stats(table, cmap, years).select("old_code", "year", "rows")
+    cells = _year_grid(cmap, years).join(F.broadcast(counts), ["old_code", "year"], "left")
     before = Window.partitionBy("new_code", "year").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
     out = small_table(cells.select(
         F.col("old_code").alias("district"),

@@ -25,7 +25,7 @@ from ..config import UNASSIGNED
 from ..sources.kinds import HOUSEHOLD_ASSIGNMENT, KINDS, Kind
 from ..sources.tables import Population
 from .checks import _is_missing, area_groups, dangling
-from .rekey import CodeMap, recoded
+from .rekey import CodeMap, cell_stats, recoded
 
 RULES = {
     "person_projection": ("rows", "unique_id", "id_bounds", "nulls"),
@@ -43,12 +43,7 @@ def merged_cells(cmap: CodeMap, kind: Kind) -> DataFrame:
 
 def input_counts(table: DataFrame, kind: Kind, cmap: CodeMap) -> DataFrame:
     """Rows of all constituents together per merged cell (0 when none)."""
-    per_source = (
-        table.filter(F.col("district").isin(list(cmap.old_codes)) & F.col("year").isin(list(kind.years)))
-        .groupBy("district", "year")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumnRenamed("district", "old_code")
-    )
+    per_source = cell_stats(table, cmap, kind.years).select("old_code", "year", F.col("rows").alias("_n"))
     per_new = cmap.rows.join(F.broadcast(per_source), "old_code").groupBy(
         F.col("new_code").alias("district"), "year"
     ).agg(F.sum("_n").alias("input_rows"))
@@ -82,6 +77,7 @@ def _cell_rules(merged: DataFrame, kind: Kind) -> DataFrame:
     if kind.link_col:
         below = below | (F.col(kind.link_col) < UNASSIGNED)
     aggs = [
+        F.count(F.lit(1)).alias("output_rows"),
         (F.count(value) - F.count_distinct(value)).alias("unique_id"),
         F.count(F.when(below, 1)).alias("id_bounds"),
         sum((F.count(F.when(_is_missing(merged, c), 1)) for c in merged.columns), F.lit(0)).alias("nulls"),
@@ -93,17 +89,22 @@ def _cell_rules(merged: DataFrame, kind: Kind) -> DataFrame:
 
 
 def validate_tables(pop: Population, merged: Mapping[str, DataFrame], cmap: CodeMap) -> DataFrame:
-    """Violations per merged cell and applicable rule, zeros included."""
-    counts = row_counts(pop, merged, cmap)
+    """Violations per merged cell and applicable rule, zeros included.
+
+    The merged row count is taken in the same aggregation pass as the id and
+    null rules, so each merged table is aggregated once per grouping.
+    """
     parts = []
     for kind in KINDS:
         rules = RULES[kind.name]
-        cells = counts.filter(F.col("kind") == kind.name).select(
-            "district", "year", F.abs(F.col("output_rows") - F.col("input_rows")).alias("rows")
-        )
         table_cols = [c for c in pop.table(kind.name).columns]
         per_cell = _cell_rules(merged[kind.name].select(*table_cols), kind)
-        cells = cells.join(per_cell.withColumn("year", F.col("year").cast("int")), ["district", "year"], "left")
+        cells = (
+            input_counts(pop.table(kind.name), kind, cmap)
+            .withColumn("year", F.col("year").cast("int"))
+            .join(per_cell.withColumn("year", F.col("year").cast("int")), ["district", "year"], "left")
+            .withColumn("rows", F.abs(F.coalesce("output_rows", F.lit(0)) - F.col("input_rows")))
+        )
         if kind.assigned:
             key = "hid" if kind.name == "person_assignment" else "hrpid"
             split = (
