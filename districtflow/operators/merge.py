@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.kinds import Kind
@@ -47,12 +47,22 @@ def merge_projection(table: DataFrame, kind: Kind, cmap: CodeMap, years: Sequenc
     )
     first = rows.filter(F.col("ord") == 0).withColumn("_new_id", F.col(kind.id_col))
     later = rows.filter(F.col("ord") > 0)
-    repeated = Window.partitionBy("district", "year", kind.id_col)
+    # A repeated id takes the new id of its last position. The last position
+    # is a grouped max (combined before the shuffle) joined back, not a
+    # window, so an id repeated over a large part of a cell is split by the
+    # adaptive skew join instead of filling one task.
+    cell_id = ["new_code", "district", "year", kind.id_col]
+    last = later.groupBy(*cell_id).agg(F.max("position").alias("_last"))
+    last = last.select(*[F.col(c).alias(f"_l_{c}") for c in cell_id], "_last")
+    same = [later[c].eqNullSafe(last[f"_l_{c}"]) for c in cell_id]
+    cond = same[0]
+    for c in same[1:]:
+        cond = cond & c
     later = (
-        later.withColumn("_last", F.max("position").over(repeated))
+        later.join(last, cond, "left")
         .join(starts, ["new_code", "year", "ord"])
         .withColumn("_new_id", F.col("start") + F.coalesce("_last", "position"))
-        .drop("_last", "start")
+        .drop("_last", "start", *[f"_l_{c}" for c in cell_id])
     )
     return _output(first.unionByName(later), table.columns, kind, "_new_id", None)
 
