@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, quality_classifier, simhash
+from . import bpe, licenses, quality_classifier, simhash
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -39,3 +39,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, learnt from the labelled documents."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return quality_classifier.score_documents(documents(spark, folder), labels)
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licence statements and labels."""
+    return licenses.scan_documents(documents(spark, folder))
