@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, quality_classifier, simhash
+from . import bpe, licenses, log_bilinear, quality_classifier, simhash
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -44,3 +44,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence statements and labels."""
     return licenses.scan_documents(documents(spark, folder))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model of the training documents."""
+    return log_bilinear.score_documents(documents(spark, folder))
