@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,8 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-# Memory in bytes, roughly, for chunks that a worker remembers; beyond it the worker starts anew.
+# Memory in bytes, roughly, for chunks that a worker remembers. Beyond it the later half is
+# forgotten: what was met first is what occurs most.
 REMEMBERED_BYTES = 250_000_000
 _BYTES_PER_CHUNK = 180
 
@@ -91,14 +92,24 @@ class BytePairCoder:
         self.token_bytes = np.frombuffer(b"".join(spelled), dtype=np.uint8)
         self.token_length = np.array([len(s) for s in spelled], dtype=np.int64)
         self.token_start = np.cumsum(self.token_length) - self.token_length
-        self._forget()
-
-    def _forget(self) -> None:
         self.known = {token: n for n, token in enumerate(self.special)}
         self.used = 0
         self.ids = np.array(list(self.special.values()), dtype=np.int32)
         self.lengths = np.ones(len(self.special), dtype=np.int64)
 
+    def _forget(self) -> None:
+        kept = max(len(self.special), len(self.known) // 2)
+        self.known = dict(islice(self.known.items(), kept))
+        self.used = sum(map(len, self.known)) + _BYTES_PER_CHUNK * kept
+        self.lengths = self.lengths[:kept].copy()
+        self.ids = self.ids[: self.lengths.sum()].copy()
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of pairs of neighbours, by binary search."""
+        key = left.astype(np.int64) * self.width + right
+        at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == key, self.pair_rank[at], _NO_PAIR)
+
     def _merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces in one array, and the number of ids of each piece."""
         lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
@@ -106,25 +117,23 @@ class BytePairCoder:
         out = self.byte_id[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
         counts = lengths.copy()
         symbols, active = out.copy(), np.arange(len(pieces))
+        last = np.zeros(len(symbols), dtype=bool)  # a piece's last symbol has no right neighbour
+        last[home + lengths - 1] = True
+        rank = np.full(len(symbols), _NO_PAIR, dtype=np.int32)
+        rank[:-1] = self._rank(symbols[:-1], symbols[1:])
+        rank[last] = _NO_PAIR
         while len(active):
             size = counts[active]
-            starts = np.cumsum(size) - size
-            rank = np.full(len(symbols), _NO_PAIR, dtype=np.int32)
-            key = symbols[:-1].astype(np.int64) * self.width + symbols[1:]
-            at = np.minimum(np.searchsorted(self.pair_keys, key), len(self.pair_keys) - 1)
-            rank[:-1] = np.where(self.pair_keys[at] == key, self.pair_rank[at], _NO_PAIR)
-            rank[starts + size - 1] = _NO_PAIR  # a piece's last symbol has no right neighbour
-            lowest = np.minimum.reduceat(rank, starts)
+            lowest = np.minimum.reduceat(rank, np.cumsum(size) - size)
             going = lowest != _NO_PAIR
-
-            done = ~going
-            if done.any():
+            if not going.all():
+                done = ~going
                 out[_ragged(home[active[done]], size[done])] = symbols[np.repeat(done, size)]
-            keep = np.repeat(going, size)
-            symbols, rank = symbols[keep], rank[keep]
-            active, size, lowest = active[going], size[going], lowest[going]
-            if not len(active):
-                break
+                keep = np.repeat(going, size)
+                symbols, rank, last = symbols[keep], rank[keep], last[keep]
+                active, size, lowest = active[going], size[going], lowest[going]
+                if not len(active):
+                    break
 
             chosen = np.flatnonzero(rank == np.repeat(lowest, size))
             # In a run of equal symbols the pairs overlap: take every other one from the left.
@@ -132,20 +141,31 @@ class BytePairCoder:
             first[1:] = chosen[1:] != chosen[:-1] + 1
             order = np.arange(len(chosen))
             chosen = chosen[(order - np.maximum.accumulate(np.where(first, order, 0))) % 2 == 0]
+            counts[active] -= np.bincount(np.searchsorted(np.cumsum(size), chosen, side="right"), minlength=len(active))
             symbols[chosen] = self.merged_id[rank[chosen]]
-            piece = np.repeat(np.arange(len(active)), size)
-            counts[active] = size - np.bincount(piece[chosen], minlength=len(active))
-            symbols = np.delete(symbols, chosen + 1)
+            last[chosen] = last[chosen + 1]
+            keep = np.ones(len(symbols), dtype=bool)
+            keep[chosen + 1] = False
+            symbols, rank, last = symbols[keep], rank[keep], last[keep]
+
+            merged = chosen - np.arange(len(chosen))
+            changed = np.concatenate([merged, merged[merged > 0] - 1])
+            changed, ends = changed[~last[changed]], changed[last[changed]]
+            rank[changed] = self._rank(symbols[changed], symbols[changed + 1])
+            rank[ends] = _NO_PAIR
         return out[_ragged(home, counts)], counts
 
     def _learn(self, chunks: list[str]) -> None:
         pieces = [PIECE.findall(c) for c in chunks]
-        ids, lengths = self._merge([p.encode() for p in chain.from_iterable(pieces)])
+        number: dict[str, int] = {}
+        which = np.fromiter((number.setdefault(p, len(number)) for p in chain.from_iterable(pieces)), np.int64)
+        ids, lengths = self._merge([p.encode() for p in number])
+        ids = ids[_ragged((np.cumsum(lengths) - lengths)[which], lengths[which])]
         first = np.cumsum([0, *map(len, pieces[:-1])])
         self.known.update(zip(chunks, range(len(self.known), len(self.known) + len(chunks)), strict=True))
         self.used += sum(map(len, chunks)) + _BYTES_PER_CHUNK * len(chunks)
         self.ids = np.concatenate([self.ids, ids])
-        self.lengths = np.concatenate([self.lengths, np.add.reduceat(lengths, first)])
+        self.lengths = np.concatenate([self.lengths, np.add.reduceat(lengths[which], first)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
@@ -153,12 +173,12 @@ class BytePairCoder:
             self._forget()
         per_text = [self._chunks(text) for text in texts]
         chunks = list(chain.from_iterable(per_text))
-        found = list(map(self.known.get, chunks))
-        new = {c: None for c, n in zip(chunks, found, strict=True) if n is None}
-        if new:
-            self._learn(list(new))
-            found = [self.known[c] if n is None else n for c, n in zip(chunks, found, strict=True)]
-        number = np.array(found, dtype=np.int64)
+        number = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        unknown = np.flatnonzero(number < 0)
+        if len(unknown):
+            new = [chunks[i] for i in unknown.tolist()]
+            self._learn(list(dict.fromkeys(new)))
+            number[unknown] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
         starts = np.cumsum(self.lengths) - self.lengths
         lengths = self.lengths[number]
         ids = self.ids[_ragged(starts[number], lengths)]
