@@ -65,3 +65,8 @@ def running_totals(
         .withColumn(total, F.col(total) + F.col("_size"))
         .drop(*names, "_rows", "_size")
     )
+
+
+def broadcast_up_to(df: DataFrame, most_rows: int) -> DataFrame:
+    """``df`` marked for broadcast if it has ``most_rows`` rows at most; else as it is, to be shuffled."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df

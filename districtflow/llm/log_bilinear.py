@@ -292,6 +292,23 @@ def _score_frequent(
     return docs.select("doc_id", "text").mapInArrow(score, schema)
 
 
+def frequent_words(counts: DataFrame) -> list[tuple[str, int]]:
+    """``END`` and the most frequent words with their counts, most frequent first.
+
+    Words are taken by bands of about equal counts, as many whole bands as make up
+    ``FREQUENT_WORDS`` words or fewer, so no more than these reach the driver.
+    """
+    band = F.floor(F.log2("n") * 16)
+    taken, lowest = 0, float("inf")
+    for value, words in sorted(counts.groupBy(band.alias("band")).count().collect(), reverse=True):
+        taken += words
+        if taken > FREQUENT_WORDS:
+            break
+        lowest = value
+    rows = counts.where((band >= lowest) | (F.col("word") == END)).collect()
+    return sorted(((r["word"], r["n"]) for r in rows), key=lambda r: (r[0] != END, -r[1], r[0]))
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document with its log10 probability, next to that of smoothed word frequencies.
 
@@ -302,8 +319,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     training = docs.where(~held_out("doc_id"))
     counts = checkpointed(count_words(training))
-    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(FREQUENT_WORDS).collect()
-    words, frequent = [r["word"] for r in top], np.array([r["n"] for r in top], dtype=float)
+    top = frequent_words(counts)
+    words, frequent = [w for w, _ in top], np.array([n for _, n in top], dtype=float)
     own = min(len(words), CLASSES - 2)
     total, distinct, once, twice = counts.agg(
         F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, log_bilinear, quality_classifier, simhash
+from . import bpe, licenses, log_bilinear, quality_classifier, quality_rules, simhash
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -49,3 +49,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of the training documents."""
     return log_bilinear.score_documents(documents(spark, folder))
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics and whether the quality rules keep it."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return quality_rules.judge_documents(documents(spark, folder), labels)
