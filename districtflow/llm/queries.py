@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, log_bilinear, quality_classifier, quality_rules, simhash
+from . import bpe, licenses, log_bilinear, mixing, quality_classifier, quality_rules, sharding, simhash
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -55,3 +55,15 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's statistics and whether the quality rules keep it."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return quality_rules.judge_documents(documents(spark, folder), labels)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mixture with weights 1, 2 and 3 takes of every document."""
+    return mixing.taken_words(documents(spark, folder))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in 24 shards of nearly equal bytes."""
+    return sharding.shard_documents(documents(spark, folder), shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
