@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import checkpointed
+from .common import stored
 
 
 def _lowest_neighbour(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     partial aggregate, and the join back to its links can be split. Links from a
     node to itself and links with a null end are ignored.
     """
-    links = checkpointed(
+    links = stored(
         links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     state = _state(links)
@@ -40,7 +40,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         smaller = larger.join(_lowest_neighbour(larger), "a")
-        links = checkpointed(
+        links = stored(
             smaller.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .where("a != b")
             .unionByName(smaller.select("a", F.col("low").alias("b")))

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import checkpointed
+from .common import stored
 from .simhash import LOWER
 
 END = ""  # the token after a text's last word; no word is empty
@@ -318,7 +318,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``train_tokens`` their number there.
     """
     training = docs.where(~held_out("doc_id"))
-    counts = checkpointed(count_words(training))
+    counts = stored(count_words(training))
     top = frequent_words(counts)
     words, frequent = [w for w, _ in top], np.array([n for _, n in top], dtype=float)
     own = min(len(words), CLASSES - 2)
@@ -336,7 +336,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     frequency /= frequency.sum()
     model = train_classes(training, words[:own], frequency)
 
-    rows = checkpointed(
+    rows = stored(
         _score_frequent(docs, words, frequent, own, within, model).withColumn("row", F.monotonically_increasing_id())
     )
     n, times = F.col("n"), F.col("times")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, broadcast_up_to, checkpointed, let, running_totals
+from .common import WORD, broadcast_up_to, let, running_totals, stored
 
 SLOTS_PER_SHARD = 4096
 ROWS_PER_PIECE = 50_000
@@ -68,7 +68,7 @@ def dealt_slots(sources: DataFrame, seed: int) -> DataFrame:
     """
     shards = int((sources.agg(F.sum("wanted")).first()[0] or 0) // SLOTS_PER_SHARD) + 1
     by_number = Window.orderBy("number")
-    shares = checkpointed(
+    shares = stored(
         sources.withColumn("whole", F.floor(F.col("wanted") / shards))
         .withColumn("fraction", F.col("wanted") / shards - F.col("whole"))
         .withColumn("until", F.sum("fraction").over(by_number))
@@ -120,10 +120,10 @@ def mixed_parts(docs: DataFrame, block_words: int = 128, seed: int = 0) -> DataF
     taken. Equal rows are interchangeable. The same documents give the same result,
     however they are stored.
     """
-    sized = checkpointed(
+    sized = stored(
         docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), words_in("text").alias("size"))
     )
-    sources = checkpointed(
+    sources = stored(
         with_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
         .withColumn("wanted", F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), "source_size"), F.lit(0.0)))
@@ -132,7 +132,7 @@ def mixed_parts(docs: DataFrame, block_words: int = 128, seed: int = 0) -> DataF
     placed = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     pieces = sized.count() // ROWS_PER_PIECE + 1
     order = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
-    packed = checkpointed(
+    packed = stored(
         running_totals(
             placed.withColumn("piece", F.pmod(order, F.lit(pieces))).withColumn("order", order),
             ["number"], "piece", [F.col("order"), F.col("doc_id"), F.col("text_hash")], "size", total="start",

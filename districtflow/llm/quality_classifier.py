@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import checkpointed
+from .common import stored
 
 SYMBOLS = b"#*$%&|<>"
 CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -77,13 +77,15 @@ class Discriminant:
 
 
 def fit(
-    stats: DataFrame, to_pooled: float = 0.1, to_diagonal: float = 0.02, floor: float = 1e-4
+    stats: DataFrame, to_pooled: float = 0.1, to_diagonal: float = 0.02, floor: float = 1e-4, prior_rows: int = 50
 ) -> Discriminant | float:
     """Fit on all rows of ``stats`` (``label`` 0 or 1, ``x`` the statistics).
 
     Only both classes' counts, means and covariances reach the driver. The
     covariances move by ``to_pooled`` towards the pooled covariance and by
     ``to_diagonal`` towards their diagonal; ``floor`` is added to each variance.
+    A class of few rows moves further towards the pooled covariance, which counts as
+    ``prior_rows`` rows.
     If a class has fewer than two rows there is nothing to tell apart: the share
     of label 1 is returned (0.5 without any label).
     """
@@ -111,7 +113,8 @@ def fit(
     pooled = np.tensordot(counts / counts.sum(), spread, axes=1)
     factors, constants = [], []
     for k in (0, 1):
-        cov = (1 - to_pooled) * spread[k] + to_pooled * pooled
+        common = max(to_pooled, prior_rows / (prior_rows + counts[k]))
+        cov = (1 - common) * spread[k] + common * pooled
         cov = (1 - to_diagonal) * cov + to_diagonal * np.diag(np.diag(cov)) + floor * np.eye(size)
         lower = np.linalg.cholesky(cov)
         factors.append(np.linalg.inv(lower))
@@ -137,6 +140,16 @@ def held_out(key: Column | str) -> Column:
     return F.crc32(F.coalesce(key.cast("string"), F.lit(""))) % 4 == 2
 
 
+def learnt(described: DataFrame, labels: DataFrame) -> Discriminant | float:
+    """The model for ``described`` documents (doc_id, x), from labels that are not held out."""
+    known = (
+        labels.where(~held_out("doc_id") & F.col("quality").isNotNull())
+        .groupBy("doc_id")
+        .agg(F.max("quality").alias("label"))
+    )
+    return fit(described.join(known, "doc_id"))
+
+
 def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
     """One row ``(doc_id, held_out, score, predicted)`` per document.
 
@@ -144,13 +157,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
     ways counts as good, null labels are ignored. Labels are learnt from where
     :func:`held_out` is false.
     """
-    described = checkpointed(docs.select("doc_id", statistics("text").alias("x")))
-    known = (
-        labels.where(~held_out("doc_id") & F.col("quality").isNotNull())
-        .groupBy("doc_id")
-        .agg(F.max("quality").alias("label"))
-    )
-    model = fit(described.join(known, "doc_id"))
+    described = stored(docs.select("doc_id", statistics("text").alias("x")))
     return described.select(
-        "doc_id", held_out("doc_id").alias("held_out"), quality("x", model).alias("score")
+        "doc_id", held_out("doc_id").alias("held_out"), quality("x", learnt(described, labels)).alias("score")
     ).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def keep_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """The documents whose score reaches ``threshold``, with their own columns."""
+    model = learnt(docs.select("doc_id", statistics("text").alias("x")), labels)
+    return docs.where(quality(statistics("text"), model) >= threshold)

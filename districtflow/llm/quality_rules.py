@@ -18,7 +18,7 @@ from math import log, pi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import WORD, broadcast_up_to, checkpointed, let
+from .common import WORD, broadcast_up_to, let, stored
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 
@@ -165,7 +165,7 @@ def calibrated(stats: DataFrame, labels: DataFrame, false_rejection: float = 0.0
             for cutoff in rule.cutoffs
         )
     )
-    counted = checkpointed(
+    counted = stored(
         holdout.select("stratum", F.explode(tried).alias("t"))
         .groupBy("stratum", "t.rule", "t.cutoff")
         .agg(F.count(F.lit(1)).alias("n"), F.count_if("t.rejected").alias("k"))
@@ -182,7 +182,7 @@ def calibrated(stats: DataFrame, labels: DataFrame, false_rejection: float = 0.0
 
 def judged(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """``docs`` (with ``stratum`` and ``stats``) and the columns ``base_failed`` and ``kept``."""
-    cutoffs = broadcast_up_to(checkpointed(cutoffs.withColumnRenamed("stratum", "_stratum")), SHIPPED_STRATA)
+    cutoffs = broadcast_up_to(stored(cutoffs.withColumnRenamed("stratum", "_stratum")), SHIPPED_STRATA)
     stats = F.col("stats")
     breaks = [
         F.coalesce(100 * stats[r.part] > F.try_element_at("cutoffs", F.lit(r.name)) * stats[r.whole], F.lit(False))
@@ -201,7 +201,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Strata are the values of ``lang``, null being one of them.
     """
-    stats = checkpointed(docs.select("doc_id", F.col("lang").alias("stratum"), measured("text").alias("stats")))
+    stats = stored(docs.select("doc_id", F.col("lang").alias("stratum"), measured("text").alias("stats")))
     return judged(stats, calibrated(stats, labels)).select(
         "doc_id", *(F.col(f"stats.{name}") for name in STATISTICS[:5]), "base_failed", "kept"
     )

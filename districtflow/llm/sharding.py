@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import checkpointed, running_totals
+from .common import running_totals, stored
 
 RANGES = 256
 SAMPLED_PER_RANGE = 64
@@ -39,7 +39,7 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     empty. Equal rows are interchangeable; any number may be equal.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = checkpointed(
+    keyed = stored(
         docs.select(
             "doc_id",
             (F.octet_length(text) + 8).cast("long").alias("size"),
@@ -64,7 +64,7 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     # A piece is a range, or a part of one that is overfull: first by key, then by document.
     spread = F.pmod(F.xxhash64("key", "doc_id"), parts)
     pieces = ranged.withColumn("piece", F.struct("range", spread.alias("part")))
-    placed = checkpointed(running_totals(pieces, [], "piece", [F.col("key"), F.col("doc_id")], "size"))
+    placed = stored(running_totals(pieces, [], "piece", [F.col("key"), F.col("doc_id")], "size"))
     middle = F.col("before_size") + F.col("size") / 2
     sharded = placed.withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / max(total, 1))).cast("int"))
     first = sharded.groupBy("shard").agg(F.min("before_rows").alias("first"))  # a row per shard

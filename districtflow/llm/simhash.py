@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import checkpointed
+from .common import stored
 from .components import connected_components
 
 HASH_SEED = 42
@@ -69,26 +69,51 @@ def _near(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """One row ``(key, fingerprint, component_id)`` per document.
+def _rooted(marked: DataFrame, max_bits: int) -> DataFrame:
+    """``(fp, first, root)``: each distinct fingerprint's smallest key and its group's smallest fingerprint.
 
-    Documents whose fingerprints differ in ``max_bits`` bits or fewer are linked;
-    ``component_id`` is the smallest key that links lead to. Null and empty texts
-    have fingerprint 0 and are linked like others. Null keys keep their rows and
-    never name a component, unless it has no other key (then it is null).
     ``max_bits`` must be even, as both documents of a pair emit half of it.
     """
     if max_bits % 2:
         raise ValueError("max_bits must be even")
-    marked = checkpointed(docs.select(F.col(key).alias("key"), fingerprint(text, shingle_words).alias("fp")))
-    distinct = marked.groupBy("fp").agg(F.min("key").alias("first"))
+    distinct = stored(marked.groupBy("fp").agg(F.min("key").alias("first")))
     roots = connected_components(_near(distinct.select("fp"), max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+    return distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
         "root", F.coalesce("root", "fp")
     )
+
+
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_bits: int = 2, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """One row ``(key, fingerprint, component_id)`` per document.
+
+    Documents whose fingerprints differ in ``max_bits`` bits or fewer (an even
+    number) are linked; ``component_id`` is the smallest key that links lead to. Null
+    and empty texts have fingerprint 0 and are linked like others. Null keys keep
+    their rows and never name a component, unless it has no other key (then it is null).
+    """
+    marked = stored(docs.select(F.col(key).alias("key"), fingerprint(text, shingle_words).alias("fp")))
+    rooted = _rooted(marked, max_bits)
     component = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return marked.join(rooted.join(component, "root").select("fp", "component_id"), "fp").select(
         F.col("key").alias(key), F.col("fp").alias("fingerprint"), "component_id"
     )
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """One document of each group of near duplicates, with its own columns.
+
+    It is the one with the smallest ``doc_id``; a document without one stays only
+    where its whole group has none. Groups are those of :func:`near_duplicates`.
+    """
+    own = F.struct(*(F.col(c) for c in docs.columns)).alias("own")
+    marked = docs.select(F.col("doc_id").alias("key"), fingerprint("text", shingle_words).alias("fp"))
+    best = F.min(F.struct(F.col("first").isNull().alias("missing"), "first", "fp")).alias("best")
+    kept = _rooted(stored(marked), max_bits).groupBy("root").agg(best).select("best.first", F.col("best.fp").alias("_fp"))
+    return (
+        docs.select(own, F.col("doc_id").alias("key"), fingerprint("text", shingle_words).alias("fp"))
+        .join(kept, (F.col("fp") == F.col("_fp")) & F.col("key").eqNullSafe(F.col("first")), "left_semi")
+        .dropDuplicates(["key", "fp"])
+        .select("own.*")
+    )
