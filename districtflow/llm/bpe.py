@@ -33,11 +33,11 @@ CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 # Memory in bytes, roughly, for chunks that a worker remembers. Beyond it the later half is
 # forgotten: what was met first is what occurs most.
-REMEMBERED_BYTES = 250_000_000
+REMEMBERED_BYTES = 200_000_000
 _BYTES_PER_CHUNK = 180
 
 # Characters of text that are encoded together at most (a longer text stands alone).
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 2_000_000
 
 _NO_PAIR = np.iinfo(np.int32).max
 

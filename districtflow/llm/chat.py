@@ -59,17 +59,15 @@ def _reach(messages: DataFrame) -> list[DataFrame]:
     most = messages.count().bit_length() + 1
     while not levels[-1].where("above is not null").isEmpty():
         last = levels[-1]
-        levels.append(
-            stored(
-                last.join(_up(last), same, "left").select(
-                    "tree",
-                    "id",
-                    F.col("_above").alias("above"),
-                    (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
-                    (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total"),
-                )
-            )
+        further = last.join(_up(last), same).select(
+            "tree",
+            "id",
+            F.col("_above").alias("above"),
+            (F.col("steps") + F.col("_steps")).alias("steps"),
+            (F.col("total") + F.col("_total")).alias("total"),
         )
+        # Messages that reach the root already are joined no more.
+        levels.append(stored(further.unionByName(last.where("above is null"))))
         if len(levels) > most:
             raise ValueError("messages answer each other in a circle")
     return levels

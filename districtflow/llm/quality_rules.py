@@ -180,20 +180,19 @@ def calibrated(stats: DataFrame, labels: DataFrame, false_rejection: float = 0.0
     )
 
 
-def judged(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """``docs`` (with ``stratum`` and ``stats``) and the columns ``base_failed`` and ``kept``."""
+def with_cutoffs(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """``docs`` and the map ``cutoffs`` of each one's ``stratum``; null where there is none."""
     cutoffs = broadcast_up_to(stored(cutoffs.withColumnRenamed("stratum", "_stratum")), SHIPPED_STRATA)
-    stats = F.col("stats")
+    return docs.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left").drop("_stratum")
+
+
+def kept(stats: Column, cutoffs: Column) -> Column:
+    """True where neither the base rules nor a cutoff reject a text."""
     breaks = [
-        F.coalesce(100 * stats[r.part] > F.try_element_at("cutoffs", F.lit(r.name)) * stats[r.whole], F.lit(False))
+        F.coalesce(100 * stats[r.part] > F.try_element_at(cutoffs, F.lit(r.name)) * stats[r.whole], F.lit(False))
         for r in RULES
     ]
-    return (
-        docs.join(cutoffs, F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-        .withColumn("base_failed", base_failed(stats))
-        .withColumn("kept", ~reduce(lambda a, b: a | b, breaks, F.col("base_failed")))
-        .drop("_stratum", "cutoffs")
-    )
+    return ~reduce(lambda a, b: a | b, breaks, base_failed(stats))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -202,15 +201,17 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Strata are the values of ``lang``, null being one of them.
     """
     stats = stored(docs.select("doc_id", F.col("lang").alias("stratum"), measured("text").alias("stats")))
-    return judged(stats, calibrated(stats, labels)).select(
-        "doc_id", *(F.col(f"stats.{name}") for name in STATISTICS[:5]), "base_failed", "kept"
+    return with_cutoffs(stats, calibrated(stats, labels)).select(
+        "doc_id",
+        *(F.col(f"stats.{name}") for name in STATISTICS[:5]),
+        base_failed(F.col("stats")).alias("base_failed"),
+        kept(F.col("stats"), F.col("cutoffs")).alias("kept"),
     )
 
 
 def keep_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that are kept, with their own columns."""
+    stats = stored(docs.select("doc_id", F.col("lang").alias("stratum"), measured("text").alias("stats")))
     own = F.struct(*(F.col(c) for c in docs.columns)).alias("own")
-    stats = docs.select("doc_id", F.col("lang").alias("stratum"), measured("text").alias("stats"))
-    cutoffs = calibrated(stats, labels)
-    measured_docs = docs.select(own, F.col("lang").alias("stratum"), measured("text").alias("stats"))
-    return judged(measured_docs, cutoffs).where("kept").select("own.*")
+    ruled = with_cutoffs(docs.select(own, F.col("lang").alias("stratum")), calibrated(stats, labels))
+    return ruled.where(let(measured("own.text"), lambda s: kept(s, F.col("cutoffs")))).select("own.*")
