@@ -18,7 +18,14 @@ class NoPredecessorError(DistrictflowError):
 
 
 class ValidationFailedError(DistrictflowError):
-    """Merged cells break at least one rule; nothing was written."""
+    """Merged cells break at least one rule; nothing was written.
+
+    ``report`` holds every failing cell and rule as a DataFrame.
+    """
+
+    def __init__(self, message: str, report=None) -> None:
+        super().__init__(message)
+        self.report = report
 
 
 class NoDistrictSourceError(DistrictflowError):

@@ -107,7 +107,7 @@ def derive_country(spark: SparkSession, folder: str) -> DataFrame:
         + [targets.select("code")]
     ).distinct()
     listed = targets.select("code", F.col("country").alias("listed_country"))
-    return codes.join(F.broadcast(listed), "code", "left").select(
+    return codes.join(listed, "code", "left").select(
         "code", country_of("code").alias("country"), "listed_country"
     )
 
@@ -198,7 +198,7 @@ def recode_districts(spark: SparkSession, folder: str) -> DataFrame:
     cmap = _code_map(spark, folder)
     parts = []
     for k in KINDS:
-        t = pop.table(k.name).filter(F.col("year").isin(list(k.years)))
+        t = pop.table(k.name)
         rows = t.filter(F.col("district").isin(list(cmap.old_codes))).join(
             cmap.rows, F.col("district") == F.col("old_code")
         )

@@ -21,7 +21,7 @@ from ..session import checkpoint_dir
 def changed_districts(target: DataFrame, source: DataFrame) -> DataFrame:
     """Target districts whose code is not in the source list (exact match)."""
     ran = source.select("code").distinct()
-    return target.join(F.broadcast(ran), "code", "left_anti").select("code", "name", "country")
+    return target.join(ran, "code", "left_anti").select("code", "name", "country")
 
 
 def code_map(source: DataFrame, target: DataFrame, changes: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def constituents(source: DataFrame, target: DataFrame, changes: DataFrame) -> Da
     """
     cmap = code_map(source, target, changes).filter(F.col("ord").isNotNull())
     merged = cmap.select(F.col("new_code").alias("target"), "ord", F.col("old_code").alias("source"))
-    unchanged = target.join(F.broadcast(source.select("code").distinct()), "code", "left_semi").select(
+    unchanged = target.join(source.select("code").distinct(), "code", "left_semi").select(
         F.col("code").alias("target"), F.lit(0).cast("int").alias("ord"), F.col("code").alias("source")
     )
     return merged.unionByName(unchanged)
@@ -76,13 +76,13 @@ def district_lineage(source: DataFrame, target: DataFrame, changes: DataFrame) -
         F.when(F.count(F.lit(1)).over(size) >= 2, "merged").otherwise("renamed").alias("status"),
     )
     codes = source.select("code").distinct()
-    kept = codes.join(F.broadcast(target.select("code")), "code", "left_semi").select(
+    kept = codes.join(target.select("code"), "code", "left_semi").select(
         "code", F.col("code").alias("target_code"), F.lit(0).cast("int").alias("ord"), F.lit("unchanged").alias("status")
     )
-    fed = codes.join(F.broadcast(preds), "code", "inner")
+    fed = codes.join(preds, "code", "inner")
     dropped = (
-        codes.join(F.broadcast(target.select("code")), "code", "left_anti")
-        .join(F.broadcast(preds.select("code")), "code", "left_anti")
+        codes.join(target.select("code"), "code", "left_anti")
+        .join(preds.select("code"), "code", "left_anti")
         .select(
             "code",
             F.lit(None).cast("string").alias("target_code"),
@@ -104,11 +104,11 @@ def crosswalk_anomalies(source: DataFrame, target: DataFrame, changes: DataFrame
     rows = changes.select("map_pos", "old_code", "new_code")
     self_map = F.coalesce(F.col("old_code") == F.col("new_code"), F.lit(False))
     return (
-        rows.join(F.broadcast(changed), F.col("new_code") == F.col("_c"), "left")
-        .join(F.broadcast(listed), F.col("new_code") == F.col("_t"), "left")
-        .join(F.broadcast(known), F.col("old_code") == F.col("_s"), "left")
-        .join(F.broadcast(as_new), F.col("old_code") == F.col("_n"), "left")
-        .join(F.broadcast(as_old), F.col("new_code") == F.col("_o"), "left")
+        rows.join(changed, F.col("new_code") == F.col("_c"), "left")
+        .join(listed, F.col("new_code") == F.col("_t"), "left")
+        .join(known, F.col("old_code") == F.col("_s"), "left")
+        .join(as_new, F.col("old_code") == F.col("_n"), "left")
+        .join(as_old, F.col("new_code") == F.col("_o"), "left")
         .select(
             "map_pos",
             "old_code",
@@ -122,7 +122,7 @@ def crosswalk_anomalies(source: DataFrame, target: DataFrame, changes: DataFrame
     )
 
 
-def resolve_code_chains(changes: DataFrame, target: DataFrame, max_rounds: int | None = None) -> DataFrame:
+def resolve_code_chains(changes: DataFrame, target: DataFrame) -> DataFrame:
     """Follow the crosswalk through every hop to each old code's final code.
 
     The successor of a code is the ``new_code`` of its latest (greatest
@@ -147,8 +147,7 @@ def resolve_code_chains(changes: DataFrame, target: DataFrame, max_rounds: int |
     checkpoint_dir(changes.sparkSession)
     jump = jump.checkpoint()
     codes = jump.count()
-    rounds = max_rounds if max_rounds is not None else max(codes, 1).bit_length() + 1
-    for _ in range(rounds):
+    for _ in range(max(codes, 1).bit_length() + 1):
         if jump.filter(~F.col("final")).limit(1).count() == 0:
             break
         ahead = jump.select(
@@ -163,7 +162,7 @@ def resolve_code_chains(changes: DataFrame, target: DataFrame, max_rounds: int |
         ).checkpoint()
     listed = target.select(F.col("code").alias("_t")).distinct().withColumn("_listed", F.lit(True))
     done = F.col("final")
-    return jump.join(F.broadcast(listed), F.col("cur") == F.col("_t"), "left").select(
+    return jump.join(listed, F.col("cur") == F.col("_t"), "left").select(
         "code",
         F.when(done, F.col("cur")).alias("final_code"),
         F.when(done, F.col("hops")).cast("int").alias("hops"),

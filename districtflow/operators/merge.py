@@ -40,7 +40,7 @@ def merge_projection(table: DataFrame, kind: Kind, cmap: CodeMap, years: Sequenc
     """Merged projected table of every changed district and year."""
     years = kind.years if years is None else years
     rows = recoded(table, cmap, years)
-    starts = F.broadcast(
+    starts = (
         constituent_offsets(table, kind.id_col, cmap, years)
         .filter(F.col("ord") > 0)
         .select("new_code", "year", "ord", "start")

@@ -111,7 +111,7 @@ def constituent_offsets(table: DataFrame, id_col: str, cmap: CodeMap, years: Seq
     constituent in the merged cell.
     """
     stats = cell_stats(table, cmap, years).select("old_code", "year", "rows", F.col(f"max_{id_col}").alias("max_id"))
-    cells = _year_grid(cmap, years).join(F.broadcast(stats), ["old_code", "year"], "left")
+    cells = _year_grid(cmap, years).join(stats, ["old_code", "year"], "left")
     cells = cells.withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
     merged_cell = Window.partitionBy("new_code", "year")
     before = merged_cell.orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
@@ -176,7 +176,7 @@ def id_map(
         .groupBy("district", "year", kind.id_col)
         .agg(F.max("position").alias("last_pos"))
     )
-    off = F.broadcast(off.select("new_code", "year", "ord", F.col("old_code").alias("district"), "start"))
+    off = off.select("new_code", "year", "ord", F.col("old_code").alias("district"), "start")
     return last.join(off, ["district", "year"]).select(
         F.col("new_code").alias("district"),
         F.col("year").cast("int").alias("year"),
@@ -196,7 +196,7 @@ def recoded(table: DataFrame, cmap: CodeMap, years: Sequence[int], id_col: str |
     """
     rows = positioned(table, cmap, years)
     counts = cell_stats(table, cmap, years).select("old_code", "year", "rows")
-    cells = _year_grid(cmap, years).join(F.broadcast(counts), ["old_code", "year"], "left")
+    cells = _year_grid(cmap, years).join(counts, ["old_code", "year"], "left")
     before = Window.partitionBy("new_code", "year").orderBy("ord").rowsBetween(Window.unboundedPreceding, -1)
     out = small_table(cells.select(
         F.col("old_code").alias("district"),
@@ -205,7 +205,7 @@ def recoded(table: DataFrame, cmap: CodeMap, years: Sequence[int], id_col: str |
         "ord",
         F.coalesce(F.sum(F.coalesce("rows", F.lit(0))).over(before), F.lit(0)).cast("long").alias("out_start"),
     ))
-    return rows.join(F.broadcast(out), ["district", "year"])
+    return rows.join(out, ["district", "year"])
 
 
 def remap(

@@ -31,7 +31,7 @@ def merged_district_summary(merged_people: DataFrame) -> DataFrame:
 
 def _on_targets(per_source: DataFrame, members: DataFrame) -> DataFrame:
     """Attach target districts to per-source aggregates (members is small)."""
-    m = F.broadcast(members.select(F.col("source").alias("district"), "target"))
+    m = members.select(F.col("source").alias("district"), "target")
     return per_source.join(m, "district")
 
 

@@ -39,7 +39,7 @@ def _latest(df: DataFrame, keys: list[str], extra_aggs: list[Column] | None = No
 
 def latest_task_state(log: DataFrame) -> DataFrame:
     """The current observation of every (job_id, task_id)."""
-    out = _latest(log.distinct(), ["job_id", "task_id"])
+    out = _latest(log, ["job_id", "task_id"])
     return out.select("job_id", "task_id", "district", "state", "exit_code", "started_at", "ended_at", "reported_at")
 
 
@@ -54,7 +54,7 @@ def run_status(state: Column, exit_code: Column) -> Column:
 
 def district_run_status(log: DataFrame, sources: DataFrame) -> DataFrame:
     """Outcome of each district's most recent task across all batch jobs."""
-    latest = _latest(log.distinct(), ["district"], [F.count_distinct("job_id").alias("jobs")])
+    latest = _latest(log, ["district"], [F.count_distinct("job_id").alias("jobs")])
     codes = sources.select(F.col("code").alias("district")).unionByName(latest.select("district")).distinct()
     joined = codes.join(latest, "district", "left")
     return joined.select(
@@ -81,7 +81,7 @@ def last_nonblank_line(text: Column | str) -> Column:
 
 def task_failures(log: DataFrame) -> DataFrame:
     """Failed task attempts with the final line of their error text."""
-    failed = log.distinct().filter(_failed(log))
+    failed = log.filter(_failed(log))
     latest = _latest(failed, ["job_id", "task_id"])
     return latest.select(
         "job_id", "task_id", "district", "exit_code", "ended_at",
@@ -91,7 +91,7 @@ def task_failures(log: DataFrame) -> DataFrame:
 
 def task_runtimes(log: DataFrame) -> DataFrame:
     """Run time in hours of every finished task attempt."""
-    done = log.distinct().filter(
+    done = log.filter(
         (F.col("state") == "completed") & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     )
     latest = _latest(done, ["job_id", "task_id"])

@@ -44,7 +44,7 @@ def merged_cells(cmap: CodeMap, kind: Kind) -> DataFrame:
 def input_counts(table: DataFrame, kind: Kind, cmap: CodeMap) -> DataFrame:
     """Rows of all constituents together per merged cell (0 when none)."""
     per_source = cell_stats(table, cmap, kind.years).select("old_code", "year", F.col("rows").alias("_n"))
-    per_new = cmap.rows.join(F.broadcast(per_source), "old_code").groupBy(
+    per_new = cmap.rows.join(per_source, "old_code").groupBy(
         F.col("new_code").alias("district"), "year"
     ).agg(F.sum("_n").alias("input_rows"))
     return merged_cells(cmap, kind).join(per_new, ["district", "year"], "left").select(
@@ -172,7 +172,7 @@ def check_columns(pop: Population, cmap: CodeMap) -> DataFrame:
             sum((F.col(f"_h{i}") for i in range(len(cols))), F.lit(0)).cast("long").alias("input_columns"),
             missing.alias("missing_columns"),
         )
-        part = cmap.rows.join(F.broadcast(per_source), "old_code").select(
+        part = cmap.rows.join(per_source, "old_code").select(
             F.lit(kind.name).alias("kind"),
             F.col("new_code").alias("district"),
             F.col("year").cast("int"),

@@ -7,17 +7,22 @@ fail loudly and name what is wrong.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import COUNTRY_BY_LETTER, DISTRICT_CODE_PATTERN
 from ..errors import InvalidLookupError
 
-_REPORT_LIMIT = 1000
+_SPACE_AROUND = r"^\s+|\s+$"
+
+
+def _trimmed(column: str) -> Column:
+    """``column`` without white space of any kind around it."""
+    return F.regexp_replace(column, _SPACE_AROUND, "")
 
 
 def _offending(df: DataFrame, column: str) -> list[str]:
-    return [str(r[0]) for r in df.select(column).distinct().limit(_REPORT_LIMIT).collect()]
+    return [str(r[0]) for r in df.select(column).distinct().collect()]
 
 
 def _validated_codes(df: DataFrame, what: str) -> None:
@@ -31,7 +36,7 @@ def _validated_codes(df: DataFrame, what: str) -> None:
 
 def scan_source_districts(source_districts: DataFrame) -> DataFrame:
     """Codes of the districts the simulation ran, trimmed and validated."""
-    out = source_districts.select(F.trim(F.col("code")).alias("code"))
+    out = source_districts.select(_trimmed("code").alias("code"))
     _validated_codes(out, "source districts")
     return out
 
@@ -39,7 +44,7 @@ def scan_source_districts(source_districts: DataFrame) -> DataFrame:
 def scan_target_districts(target_districts: DataFrame) -> DataFrame:
     """Current districts of all countries; names are kept exactly as stored."""
     out = target_districts.select(
-        F.trim(F.col("code")).alias("code"), F.col("name"), F.col("country")
+        _trimmed("code").alias("code"), F.col("name"), F.col("country")
     )
     _validated_codes(out, "target districts")
     countries = [name for _, name in COUNTRY_BY_LETTER]
@@ -59,8 +64,8 @@ def scan_boundary_changes(boundary_changes: DataFrame) -> DataFrame:
     return boundary_changes.select(
         (F.rank().over(order) - 1).cast("long").alias("crosswalk_pos"),
         F.col("map_pos"),
-        F.trim(F.col("old_code")).alias("old_code"),
-        F.trim(F.col("new_code")).alias("new_code"),
+        _trimmed("old_code").alias("old_code"),
+        _trimmed("new_code").alias("new_code"),
         F.col("old_name"),
         F.col("new_name"),
     )

@@ -96,3 +96,15 @@ def test_code_chains_long_cycles_and_repeats_match_walk(spark):
     assert (by_code["R1"].final_code, by_code["R1"].hops) == ("A6", 1)
     assert (by_code["U1"].final_code, by_code["U1"].in_target) == ("U2", False)
     assert "S1" not in by_code
+
+
+def test_every_bad_code_is_named_and_white_space_goes(spark):
+    from districtflow.errors import InvalidLookupError
+    from districtflow.sources.lookups import scan_source_districts
+
+    good = spark.createDataFrame([("\tE06000001 \n",)], "code string")
+    assert scan_source_districts(good).first().code == "E06000001"
+    bad = spark.range(1001).selectExpr("concat('bad', id) code")
+    with pytest.raises(InvalidLookupError) as error:
+        scan_source_districts(bad)
+    assert all(f"'bad{i}'" in str(error.value) for i in range(1001))
