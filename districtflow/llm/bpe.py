@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice, repeat
 
@@ -31,9 +32,11 @@ PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-# Memory in bytes, roughly, for chunks that a worker remembers. Beyond it the later half is
-# forgotten: what was met first is what occurs most.
+# Memory in bytes, roughly, for chunks that a worker remembers during a task, and from one task
+# to the next (idle workers stay beside other stages). What was met last is forgotten first:
+# what was met first is what occurs most.
 REMEMBERED_BYTES = 200_000_000
+RESTING_BYTES = 20_000_000
 _BYTES_PER_CHUNK = 180
 
 # Characters of text that are encoded together at most (a longer text stands alone).
@@ -97,8 +100,11 @@ class BytePairCoder:
         self.ids = np.array(list(self.special.values()), dtype=np.int32)
         self.lengths = np.ones(len(self.special), dtype=np.int64)
 
-    def _forget(self) -> None:
-        kept = max(len(self.special), len(self.known) // 2)
+    def forget(self, most_bytes: int) -> None:
+        """Forget the chunks met last, so that about ``most_bytes`` remain."""
+        if self.used <= most_bytes:
+            return
+        kept = max(len(self.special), len(self.known) * most_bytes // self.used)
         self.known = dict(islice(self.known.items(), kept))
         self.used = sum(map(len, self.known)) + _BYTES_PER_CHUNK * kept
         self.lengths = self.lengths[:kept].copy()
@@ -170,7 +176,7 @@ class BytePairCoder:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
         if self.used > REMEMBERED_BYTES:
-            self._forget()
+            self.forget(REMEMBERED_BYTES // 2)
         per_text = [self._chunks(text) for text in texts]
         chunks = list(chain.from_iterable(per_text))
         number = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
@@ -224,6 +230,13 @@ def _slices(texts: pa.Array):
         yield batch
 
 
+def _id_lists(coder: BytePairCoder, texts: pa.Array) -> pa.Array:
+    found = [coder.encode(batch) for batch in _slices(texts)]
+    ids = np.concatenate([np.empty(0, np.int32), *(x for x, _ in found)])
+    ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(n for _, n in found)]))
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids, pa.int32()))
+
+
 def encoded(text: Column | str, vocabulary: str) -> Column:
     """Token ids of a text column, as ``array<int>``.
 
@@ -235,12 +248,11 @@ def encoded(text: Column | str, vocabulary: str) -> Column:
     stored = _read(vocabulary)
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(stored)
-        found = [coder.encode(batch) for batch in _slices(texts)]
-        ids = np.concatenate([np.empty(0, np.int32), *(x for x, _ in found)])
-        ends = np.cumsum(np.concatenate([np.zeros(1, np.int64), *(n for _, n in found)]))
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids, pa.int32()))
+        for texts in batches:
+            yield _id_lists(coder, texts)
+        coder.forget(RESTING_BYTES)
 
     return encode(text)
 
