@@ -23,7 +23,6 @@ FILE_NAME_PATTERN = (
     r"(?:_([a-z]+))?_([0-9]{4})(_2)?\.csv$"
 )
 BASE_HOUSEHOLD_FILE = "hh_{district}_OA11_2011.csv"
-BASE_HOUSEHOLD_YEAR = 2011
 
 # A district code is one upper-case letter followed by eight digits.
 DISTRICT_CODE_PATTERN = r"^[A-Z][0-9]{8}$"

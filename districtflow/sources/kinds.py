@@ -45,8 +45,5 @@ HOUSEHOLD_ASSIGNMENT = Kind(
 KINDS = (PERSON_PROJECTION, HOUSEHOLD_PROJECTION, PERSON_ASSIGNMENT, HOUSEHOLD_ASSIGNMENT)
 PROJECTED = (PERSON_PROJECTION, HOUSEHOLD_PROJECTION)
 ASSIGNED = (PERSON_ASSIGNMENT, HOUSEHOLD_ASSIGNMENT)
-KIND_BY_NAME = {k.name: k for k in KINDS}
-# The projected kind whose cells define the id map of each id kind.
-PROJECTED_BY_ID_KIND = {"person": PERSON_PROJECTION, "household": HOUSEHOLD_PROJECTION}
 
 CELL = ("district", "year")

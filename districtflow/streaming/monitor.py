@@ -31,11 +31,12 @@ def task_phase(state, exit_code):
 
 
 def latest_per_task(log: DataFrame) -> DataFrame:
-    """Current observation of every task, as a (streaming) aggregation."""
+    """State and exit code of every task's current observation, as a (streaming) aggregation.
+
+    The state store keeps these two and what orders them, not the long error texts.
+    """
     order = F.struct(
-        F.col("reported_at").alias("_t"), state_rank().alias("_r"), F.col("exit_code").alias("_e"),
-        F.col("district"), F.col("state"), F.col("exit_code"), F.col("node_id"), F.col("started_at"),
-        F.col("ended_at"), F.col("failure_info"),
+        F.col("reported_at").alias("_t"), state_rank().alias("_r"), F.col("exit_code"), F.col("state"),
     )
     return log.groupBy("job_id", "task_id").agg(F.max(order).alias("_obs"))
 
