@@ -1,12 +1,12 @@
 """Rules that reject low-quality documents, with cutoffs that rarely reject good ones.
 
 Each rule compares one statistic of a text with a cutoff. Cutoffs are chosen for
-every stratum (language) from labelled documents: a cutoff may be used if an exact
+every stratum (language) from labelled documents. Settings of all rules together are
+tested in one fixed order from lenient to strict: a setting may be used if an exact
 binomial test shows that it rejects less than the allowed share of good documents.
-The error level is divided by the number of rules and strata. Along a rule's
-cutoffs, from lenient to strict, the rejected documents only grow in number, so
-the strictest cutoff that passes ends a test in fixed order, which needs no further
-correction. Where the labels don't suffice, a rule rejects nothing.
+Along that order the rejected documents only grow in number, so the strictest
+setting that passes ends the test, and the error level is divided by the number of
+strata alone. Where the labels don't suffice for any setting, the rules reject nothing.
 """
 
 from __future__ import annotations
@@ -41,6 +41,15 @@ RULES = (
     Rule("word_length", "word_chars", "n_words", (3000, 2000, 1500, 1200)),
 )
 
+# Each step takes one rule to its next cutoff; all rules get stricter at the same pace and end together.
+STEPS = tuple(
+    (rule, cutoff)
+    for _, _, rule, cutoff in sorted(
+        ((i / len(rule.cutoffs), number, rule, cutoff) for number, rule in enumerate(RULES) for i, cutoff in enumerate(rule.cutoffs, 1)),
+        key=lambda step: step[:2],
+    )
+)
+
 # Strata up to this number are shipped to every task; beyond it their cutoffs are joined by a shuffle.
 SHIPPED_STRATA = 10_000
 
@@ -144,8 +153,12 @@ def binomial_tail(k: Column, n: Column, share: float) -> Column:
     return F.when(k >= n * share, 1.0).otherwise(F.least(F.lit(1.0), largest * summed))
 
 
+def _breaks(stats: Column, rule: Rule, cutoff: Column) -> Column:
+    return 100 * stats[rule.part] > cutoff * stats[rule.whole]
+
+
 def calibrated(stats: DataFrame, labels: DataFrame, false_rejection: float = 0.02, error: float = 0.05) -> DataFrame:
-    """``(stratum, cutoffs)``: the strictest usable cutoff of each rule, as a map from its name.
+    """``(stratum, cutoffs)``: the strictest usable setting, as a map from each rule's name to its cutoff.
 
     ``stats`` has ``doc_id``, ``stratum`` and ``stats``. With probability
     ``1 - error`` no stratum loses more than the share ``false_rejection`` of its
@@ -154,29 +167,27 @@ def calibrated(stats: DataFrame, labels: DataFrame, false_rejection: float = 0.0
     """
     good = labels.groupBy("doc_id").agg(F.max("quality").alias("quality")).where("quality = 1").select("doc_id")
     holdout = stats.join(good, "doc_id").where(~base_failed(F.col("stats")))
-    tried = F.array(
-        *(
-            F.struct(
-                F.lit(rule.name).alias("rule"),
-                F.lit(cutoff).alias("cutoff"),
-                (100 * F.col("stats")[rule.part] > cutoff * F.col("stats")[rule.whole]).alias("rejected"),
-            )
-            for rule in RULES
-            for cutoff in rule.cutoffs
-        )
+    # A setting is known by its last step; it rejects what any step up to that one rejects.
+    rejecting = F.array_min(
+        F.array(*(F.when(_breaks(F.col("stats"), rule, F.lit(cutoff)), i) for i, (rule, cutoff) in enumerate(STEPS)))
     )
     counted = stored(
-        holdout.select("stratum", F.explode(tried).alias("t"))
-        .groupBy("stratum", "t.rule", "t.cutoff")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if("t.rejected").alias("k"))
+        holdout.select("stratum", rejecting.alias("step"))
+        .groupBy("stratum")
+        .agg(F.count(F.lit(1)).alias("n"), F.array(*(F.count_if(F.col("step") <= i) for i in range(len(STEPS)))).alias("rejected"))
+    )
+    settings = F.array(
+        *(
+            F.create_map(*(F.lit(v) for item in {r.name: c for r, c in STEPS[: i + 1]}.items() for v in item))
+            for i in range(len(STEPS))
+        )
     )
-    tests = len(RULES) * max(1, counted.select("stratum").distinct().count())
     return (
-        counted.where(binomial_tail(F.col("k"), F.col("n"), false_rejection / len(RULES)) <= error / tests)
-        .groupBy("stratum", "rule")
-        .agg(F.min("cutoff").alias("cutoff"))
+        counted.select("stratum", "n", F.posexplode("rejected").alias("setting", "k"))
+        .where(binomial_tail(F.col("k"), F.col("n"), false_rejection) <= error / max(1, counted.count()))
         .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
+        .agg(F.max("setting").alias("setting"))
+        .select("stratum", F.get(settings, F.col("setting")).alias("cutoffs"))
     )
 
 
@@ -188,10 +199,7 @@ def with_cutoffs(docs: DataFrame, cutoffs: DataFrame) -> DataFrame:
 
 def kept(stats: Column, cutoffs: Column) -> Column:
     """True where neither the base rules nor a cutoff reject a text."""
-    breaks = [
-        F.coalesce(100 * stats[r.part] > F.try_element_at(cutoffs, F.lit(r.name)) * stats[r.whole], F.lit(False))
-        for r in RULES
-    ]
+    breaks = [F.coalesce(_breaks(stats, r, F.try_element_at(cutoffs, F.lit(r.name))), F.lit(False)) for r in RULES]
     return ~reduce(lambda a, b: a | b, breaks, base_failed(stats))
 
 

@@ -65,6 +65,15 @@ def test_good_documents_stay_and_bad_ones_go(spark, data_root):
     assert counts.get((0, True), 0) < 0.1 * counts[0, False]
 
 
+def test_a_few_hundred_labels_of_each_language_suffice(spark):
+    texts = [" ".join(f"w{i}x{j}" for j in range(60)) for i in range(4 * 230)]
+    rows = [(i, text, "abcd"[i % 4]) for i, text in enumerate(texts)]
+    rows += [(1000 + i, texts[i] + " #" * 40, "abcd"[i % 4]) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.range(4 * 230).selectExpr("id doc_id", "1 quality")
+    assert {r.doc_id for r in judge_documents(docs, labels).where("not kept").collect()} == set(range(1000, 1008))
+
+
 def test_too_few_labels_give_no_cutoff(spark):
     stats = "named_struct('n_words', 100L, 'word_chars', 500L, 'n_symbols', 0L, 'n_dup_lines', 0L, 'n_repeat_words', 0L, 'n_lines', 5L, 'n_capitals', 5L)"
     docs = spark.range(2000).selectExpr("id doc_id", "if(id < 100, null, 'x') stratum", f"{stats} stats")
