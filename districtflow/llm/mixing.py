@@ -2,11 +2,12 @@
 
 Every source's words, document after document in pseudorandom order, are packed
 into blocks of fixed length (a source's last block may be shorter). The mixture is
-a row of output shards with equal numbers of slots. Each shard's slots are dealt to
-the sources by their targets: whole numbers of slots as they are, and the fractions
-that remain by a multinomial draw. A source's slots are numbered through and mapped
-to its blocks by a pseudorandom permutation, a new one each time all blocks are used.
-So no document is repeated more often than the limit, however small its source.
+a row of output shards with about equal numbers of slots. Every source's slots are
+fixed by its target. They are dealt to the shards evenly, and for those that remain,
+fewer than there are shards, a multinomial draw decides which shards get them. A
+source's slots are numbered through and mapped to its blocks by a pseudorandom
+permutation, a new one each time all blocks are used. So no document is repeated more
+often than the limit, however small its source.
 """
 
 from __future__ import annotations
@@ -64,31 +65,23 @@ def with_targets(sources: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
 def dealt_slots(sources: DataFrame, seed: int) -> DataFrame:
     """``(number, shard, slots)``: how many of each shard's slots every source gets.
 
-    ``sources`` has ``number`` and ``wanted``, the blocks to take of it, a fraction maybe.
+    ``sources`` has ``number`` and ``wanted``, the whole number of blocks to take of it.
     """
     shards = int((sources.agg(F.sum("wanted")).first()[0] or 0) // SLOTS_PER_SHARD) + 1
-    by_number = Window.orderBy("number")
-    shares = stored(
-        sources.withColumn("whole", F.floor(F.col("wanted") / shards))
-        .withColumn("fraction", F.col("wanted") / shards - F.col("whole"))
-        .withColumn("until", F.sum("fraction").over(by_number))
-        .withColumn("since", F.col("until") - F.col("fraction"))
+    even, left = F.floor(F.col("wanted") / shards), F.col("wanted") % shards
+    whole = sources.where(even > 0).select(
+        "number", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), even.alias("slots")
     )
-    whole = shares.select("number", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.col("whole").alias("slots"))
-    # What is left of a shard is drawn: a number below the sum of all fractions falls to the source whose interval
-    # holds it. Intervals are shorter than 1, so they are found by the whole numbers that they touch.
-    over = shares.agg(F.coalesce(F.max("until"), F.lit(0.0))).first()[0]
-    drawn = sources.sparkSession.range(shards * round(over)).select(
-        (F.col("id") % shards).cast("int").alias("shard"),
-        (F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(1 << 52)) / float(1 << 52) * over).alias("at"),
-    )
-    touched = shares.select("number", "since", "until", F.explode(F.sequence(F.floor("since"), F.floor("until"))).alias("bin"))
-    won = drawn.withColumn("bin", F.floor("at")).join(touched, "bin").where("at >= since and at < until")
-    return (
-        whole.unionByName(won.select("number", "shard", F.lit(1).cast("long").alias("slots")))
-        .groupBy("number", "shard")
-        .agg(F.sum("slots").alias("slots"))
+    drawn = (
+        sources.where(left > 0)
+        .select("number", F.explode(F.sequence(F.lit(1).cast("long"), left)).alias("draw"))
+        .select(
+            "number",
+            F.pmod(F.xxhash64(F.lit(seed), "number", "draw"), F.lit(shards)).cast("int").alias("shard"),
+            F.lit(1).cast("long").alias("slots"),
+        )
     )
+    return whole.unionByName(drawn).groupBy("number", "shard").agg(F.sum("slots").alias("slots"))
 
 
 def _block_uses(sources: DataFrame, seed: int) -> DataFrame:
@@ -105,7 +98,6 @@ def _block_uses(sources: DataFrame, seed: int) -> DataFrame:
         .where("slots > 0")
         .select("number", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("slots") - 1)).alias("slot"))
         .join(sources.select("number", "blocks"), "number")
-        .where(slot < MOST_REPEATS * blocks)  # a draw may exceed the limit by a few
         .groupBy("number", ((slot % blocks * factor + turn) % blocks).alias("block"))
         .agg(F.count(F.lit(1)).alias("uses"))
     )
@@ -126,7 +118,9 @@ def mixed_parts(docs: DataFrame, block_words: int = 128, seed: int = 0) -> DataF
     sources = stored(
         with_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
         .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
-        .withColumn("wanted", F.coalesce(F.try_divide(F.col("target") * F.col("blocks"), "source_size"), F.lit(0.0)))
+        .withColumn("wanted", F.round(F.try_divide(F.col("target") * F.col("blocks"), "source_size")).cast("long"))
+        # No source with words is left out, however small.
+        .withColumn("wanted", F.when(F.col("blocks") > 0, F.greatest("wanted", F.lit(1))).otherwise(0))
     )
     known = broadcast_up_to(sources.select("number", F.col("source").alias("_source"), "source_size", "target"), SHIPPED_SOURCES)
     placed = sized.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from districtflow.llm import mixing
 from districtflow.llm.mixing import mix_documents, mixed_parts, taken_words
 
 WORDS = re.compile(r"[^ \t-\r]+")
@@ -57,6 +58,19 @@ def test_odd_sources(spark):
     assert taken_words(docs.limit(0)).count() == 0
 
 
+def test_small_sources_get_their_amount_among_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS_PER_SHARD", 8)
+    sizes = {"a": 128 * 900} | {f"b{i:02}": 128 * (1 + i % 10) for i in range(30)}
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(sizes.items())], "doc_id long, text string, source string")
+    rows = taken_words(docs).collect()
+    assert len(rows) == len(sizes) and all(abs(r.taken - r.target) <= 64 for r in rows)
+
+
+def test_no_source_is_lost_from_a_small_mixture(spark):
+    docs = spark.createDataFrame([(1, "w " * 100, "a"), (2, "w " * 20, "b"), (3, "w " * 20, "c")], "doc_id long, text string, source string")
+    assert all(r.taken > 0 for r in taken_words(docs).collect())
+
+
 def test_result_does_not_depend_on_storage(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
     assert sorted(map(str, taken_words(docs).collect())) == sorted(map(str, taken_words(docs.repartition(7)).collect()))
