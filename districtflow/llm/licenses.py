@@ -3,7 +3,8 @@
 Every licence notice is a template. Of its words only those are indexed, with
 their positions, that are rarest over the whole corpus. A document's occurrences
 of indexed words are looked up; where several agree on where a template would
-start, the template's key phrase is checked word by word at that place.
+start, the template's key phrase is checked word by word at that place. Some notices name their
+version in a second phrase, which must follow soon.
 """
 
 from __future__ import annotations
@@ -24,11 +25,26 @@ _WORD_BYTES = bytes(
 
 @dataclass(frozen=True)
 class Notice:
-    """A licence notice as words; ``key`` is the part that must stand there word by word."""
+    """A licence notice as words; ``key`` is the part that must stand there word by word.
+
+    ``version``, if there is one, must begin ``NEAR`` words after the key or earlier.
+    """
 
     label: str
     text: str
     key: str
+    version: str = ""
+
+
+NEAR = 8
+
+
+def gnu_notices(label: str, name: str, number: str, identifier: str) -> tuple[Notice, Notice]:
+    """The published file header of a GNU licence, and its SPDX line."""
+    key = f"gnu {name} public license as published by the free software foundation"
+    header = f"{key} either version {number} of the license or at your option any later version"
+    line = "spdx license identifier"
+    return Notice(label, header, key, f"version {number}"), Notice(label, f"{line} {identifier}", line, identifier)
 
 
 # Statements that must stand exactly as they are; their places are counted.
@@ -60,6 +76,12 @@ NOTICES = (
         "licensed under the gnu affero general public license version 3",
         "gnu affero general public license version 3",
     ),
+    *gnu_notices("gpl-2", "general", "2", "gpl 2 0"),
+    *gnu_notices("gpl-3", "general", "3", "gpl 3 0"),
+    *gnu_notices("lgpl-2", "library general", "2", "lgpl 2 0"),
+    *gnu_notices("lgpl-2.1", "lesser general", "2 1", "lgpl 2 1"),
+    *gnu_notices("lgpl-3", "lesser general", "3", "lgpl 3 0"),
+    *gnu_notices("agpl-3", "affero general", "3", "agpl 3 0"),
     Notice(
         "bsd",
         "redistribution and use in source and binary forms with or without modification are permitted provided that"
@@ -111,6 +133,7 @@ class NoticeIndex:
         self.exact = len(statements)
         self.notices = [*statements, *notices]
         self.words = [n.text.encode().split() for n in self.notices]
+        self.versions = [n.version.encode().split() for n in self.notices]
         self.keys = []
         self.needed = []
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
@@ -136,7 +159,10 @@ class NoticeIndex:
         for (number, start), agreed in votes.items():
             offset, key = self.keys[number]
             at = start + offset
-            if agreed >= self.needed[number] and at >= 0 and words[at : at + len(key)] == key:
+            if agreed < self.needed[number] or at < 0 or words[at : at + len(key)] != key:
+                continue
+            version, end = self.versions[number], at + len(key)
+            if any(words[i : i + len(version)] == version for i in range(end, end + NEAR + 1)):
                 found.append((number, start))
         return found
 

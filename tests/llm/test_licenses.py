@@ -3,7 +3,7 @@
 import random
 import re
 
-from districtflow.llm.licenses import NOTICES, STATEMENTS, scan_documents
+from districtflow.llm.licenses import NEAR, NOTICES, STATEMENTS, scan_documents
 
 
 def plain_scan(text):
@@ -14,9 +14,14 @@ def plain_scan(text):
         phrase = phrase.split()
         return [i for i in range(len(words)) if words[i : i + len(phrase)] == phrase]
 
+    def stands(notice):
+        version, n_key = notice.version.split(), len(notice.key.split())
+        near = [i + n_key + gap for i in places(notice.key) for gap in range(NEAR + 1)]
+        return any(words[i : i + len(version)] == version for i in near)
+
     starts = [i for s in STATEMENTS for i in places(s.text)]
     base = {s.label for s in STATEMENTS if places(s.text)}
-    labels = base | {n.label for n in NOTICES if places(n.key)}
+    labels = base | {n.label for n in NOTICES if stands(n)}
     return (
         len(words), len(starts), min(starts, default=None), max(starts, default=None),
         ",".join(sorted(base)), ",".join(sorted(labels)),
@@ -26,7 +31,7 @@ def plain_scan(text):
 def test_every_place_and_label_is_found(spark):
     draw = random.Random(4)
     parts = [n.text for n in (*STATEMENTS, *NOTICES)] + [n.key for n in NOTICES]
-    parts += ["Under the MIT\nLicense.", "CC BY-NC CC-BY-NC", "mit", "license", "the", "ünder", "version 2", "cc by", "\x00"]
+    parts += ["Under the MIT\nLicense.", "CC BY-NC CC-BY-NC", "mit", "license", "the", "ünder", "version 2", "cc by", "\x00", "version 3", "gpl 2 0"]
     texts = [None, "", " ", "cc by nc", "x" * 100_000, "the of " * 30_000 + "APACHE license, version 2.0"]
     texts += [" ".join(draw.choice(parts) for _ in range(draw.randint(1, 12))) for _ in range(300)]
     docs = spark.createDataFrame([(i, t, "?") for i, t in enumerate(texts)], "doc_id long, text string, labels string")
@@ -34,3 +39,28 @@ def test_every_place_and_label_is_found(spark):
     assert [tuple(r)[1:7] for r in rows] == [plain_scan(t) for t in texts]
     assert all((r.score > 0) == (r.labels != "") and r.score <= 1 for r in rows)
     assert scan_documents(docs.limit(0)).count() == 0
+
+
+def test_file_headers_and_spdx_lines_of_gnu_licences(spark):
+    header = (
+        "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU {} Public"
+        " License as published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option)"
+        " any later version. */"
+    )
+    texts = {
+        header.format("General", 2): "gpl-2",
+        header.format("General", 3): "gpl-3",
+        header.format("General", 2).replace(", either", ";"): "gpl-2",
+        header.format("Library General", 2): "lgpl-2",
+        header.format("Lesser General", 2.1): "lgpl-2.1",
+        header.format("Lesser General", 3): "lgpl-3",
+        header.format("Affero General", 3): "agpl-3",
+        "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "# SPDX-License-Identifier: (BSD-3-Clause OR GPL-2.0+)": "gpl-2",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
+        "# SPDX-License-Identifier: AGPL-3.0-only": "agpl-3",
+        "You should have received a copy of the GNU General Public License along with this program.": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_documents(docs).orderBy("doc_id").collect()] == list(texts.values())
