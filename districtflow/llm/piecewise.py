@@ -5,6 +5,9 @@ moves only the cuts next to it. Each chunk gives one letter of the signature.
 Fingerprints have the form ``level:signature:signature``: a cut is kept with
 probability ``2 ** -level``, and the second signature is that of the next level.
 So texts of up to about twice each other's length can be compared.
+
+Where a text repeats a line or passage many times, the same few bytes would be cut
+everywhere or nowhere. Their later occurrences are therefore kept or not one by one.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from pyspark.sql import functions as F
 
 WINDOW = 7
 MOST_CUTS = 64
+# Occurrences of the same bytes that are cut alike; later ones also depend on their number.
+ALIKE = 8
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", dtype=np.uint8)
 
 # Odd multipliers of the rolling hash and of its mixing steps.
@@ -39,6 +44,26 @@ def _rolling(text: bytes) -> np.ndarray:
     return hashed
 
 
+def _cut_values(hashed: np.ndarray) -> np.ndarray:
+    """What decides on a cut at each position: its hash, mixed with its number from the ``ALIKE``-th repeat on."""
+    ordered = np.sort(hashed)
+    frequent = np.unique(ordered[ALIKE:][ordered[ALIKE:] == ordered[:-ALIKE]])
+    if not len(frequent):
+        return hashed
+    at = np.flatnonzero(np.isin(hashed, frequent))
+    at = at[np.argsort(hashed[at], kind="stable")]
+    same = hashed[at]
+    number = np.arange(len(at)) - np.searchsorted(same, same)
+    later = number >= ALIKE
+    mixed = same[later] + number[later].astype(np.uint32) * np.uint32(_STEP)
+    for factor in (_MIX, _MIX_AGAIN):
+        mixed ^= mixed >> np.uint32(16)
+        mixed *= np.uint32(factor)
+    values = hashed.copy()
+    values[at[later]] = mixed ^ (mixed >> np.uint32(16))
+    return values
+
+
 def _signature(hashed: np.ndarray, cuts: np.ndarray) -> str:
     """One letter for each chunk; ``cuts`` are the chunks' last positions."""
     starts = np.concatenate([[0], cuts + 1])
@@ -54,11 +79,12 @@ def fingerprint_of(text: bytes) -> str:
     if not text:
         return "0::"
     hashed = _rolling(text)
+    values = _cut_values(hashed)
     level = 0
-    if len(hashed) > MOST_CUTS:
-        level = 33 - int(np.partition(hashed, MOST_CUTS)[MOST_CUTS]).bit_length()
-    cuts = np.flatnonzero(hashed < 2.0 ** (32 - level)) if level < 33 else np.empty(0, np.int64)
-    fewer = cuts[hashed[cuts] < 2.0 ** (31 - level)]
+    if len(values) > MOST_CUTS:
+        level = 33 - int(np.partition(values, MOST_CUTS)[MOST_CUTS]).bit_length()
+    cuts = np.flatnonzero(values < 2.0 ** (32 - level)) if level < 33 else np.empty(0, np.int64)
+    fewer = cuts[values[cuts] < 2.0 ** (31 - level)]
     return f"{level}:{_signature(hashed, cuts)}:{_signature(hashed, fewer)}"
 
 

@@ -30,6 +30,17 @@ def test_likeness_follows_the_shared_part(spark):
     assert min(compared(spark, list(zip(texts, inserted, strict=True)))) > 0.7
 
 
+def test_texts_that_repeat_a_line_stay_comparable(spark):
+    draw = random.Random(8)
+    lines = [made_up_text(draw, n) + "\n" for n in (3, 8, 20, 60) for _ in range(5)]
+    texts = [line * 400 for line in lines]
+    texts += ["".join(line + made_up_text(draw, 5) + "\n" for _ in range(400)) for line in lines]
+    replaced = [t[: 2 * len(t) // 3] + made_up_text(draw, len(t) // 6)[: len(t) // 3] for t in texts]
+    near = compared(spark, list(zip(texts, replaced, strict=True)))
+    assert min(near) > 0.2 and 0.4 < sum(near) / len(near) < 0.8
+    assert max(compared(spark, list(zip(texts, texts[1:], strict=False)))) < 0.25
+
+
 def test_odd_texts(spark):
     text = "some words"
     assert compared(spark, [("", ""), (None, ""), ("", text), (text, text * 400)]) == [1.0, 1.0, 0.0, 0.0]
