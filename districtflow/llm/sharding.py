@@ -1,8 +1,8 @@
 """Shards of nearly equal bytes by sampled splitters.
 
 A sample of keys, drawn in proportion to size, gives the boundaries of many ranges
-of about equal bytes. Ranges that turn out overfull, because of a key that many
-records share, are subdivided. Running totals over the ranges then tell which bytes
+of about equal bytes. Ranges that turn out overfull are subdivided by key, and by
+document only within a key that too many records share. Running totals over the ranges then tell which bytes
 of the whole each record covers, and so its shard and its place there.
 """
 
@@ -53,17 +53,30 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     within = F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<long>"), lambda b: b <= F.col("key")))
     ranged = keyed.withColumn("range", within)
     fair = min(ROWS_PER_PIECE, rows // RANGES + 1)
-    overfull = ranged.groupBy("range").count().where(F.col("count") > 2 * fair).collect()
-    parts = F.coalesce(
-        F.try_element_at(
-            F.create_map(*(F.lit(v) for r in overfull for v in (r["range"], -(-r["count"] // fair)))).cast("map<int,long>"),
-            F.col("range"),
-        ),
-        F.lit(1),
+    counted = ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+    overfull = counted.where(F.col("n") > 2 * fair).collect()
+    # Where an overfull range starts, and the width of its slices. Keys are hashes, so equal widths hold about equal numbers.
+    widths = {r["range"]: (float(r["low"]), max(1.0, (r["high"] - r["low"]) / -(-r["n"] // fair))) for r in overfull}
+    sliced = F.try_element_at(
+        F.create_map(*(v for r, pair in widths.items() for v in (F.lit(r), F.array(*map(F.lit, pair))))).cast("map<int,array<double>>"),
+        F.col("range"),
     )
-    # A piece is a range, or a part of one that is overfull: first by key, then by document.
-    spread = F.pmod(F.xxhash64("key", "doc_id"), parts)
-    pieces = ranged.withColumn("piece", F.struct("range", spread.alias("part")))
+    # Keys that are too large for a piece, few by their size, are split by document.
+    large = (
+        ranged.where(F.col("range").isin(list(widths)))
+        .groupBy(F.col("key").alias("large"))
+        .agg(F.ceil(F.count(F.lit(1)) / fair).alias("parts"))
+        .where("parts > 1")
+    )
+    alone = F.col("large").isNotNull()
+    piece = F.struct(
+        "range",
+        F.coalesce(F.floor((F.col("key").cast("double") - sliced[0]) / sliced[1]), F.lit(0)).alias("slice"),
+        alone.alias("alone"),
+        F.when(alone, F.col("key")).otherwise(0).alias("of"),
+        F.when(alone, F.pmod(F.xxhash64("doc_id"), F.col("parts"))).otherwise(0).alias("part"),
+    )
+    pieces = ranged.join(F.broadcast(large), F.col("key") == F.col("large"), "left").withColumn("piece", piece).drop("large", "parts")
     placed = stored(running_totals(pieces, [], "piece", [F.col("key"), F.col("doc_id")], "size"))
     middle = F.col("before_size") + F.col("size") / 2
     sharded = placed.withColumn("shard", F.least(F.lit(shards - 1), F.floor(middle * shards / max(total, 1))).cast("int"))

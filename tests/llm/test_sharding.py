@@ -39,3 +39,13 @@ def test_a_text_that_most_documents_share_is_split(spark):
     assert len(shared) > 12
     assert sorted(map(str, found)) == sorted(map(str, shard_documents(docs.repartition(5)).collect()))
     assert shard_documents(docs.limit(0)).count() == 0
+
+
+def test_copies_stay_together_beside_a_text_with_many(spark):
+    rows = [(i, "same") for i in range(6000)] + [(6000 + i, f"t{i % 1500}") for i in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    shards = {}
+    for r in shard_documents(docs).collect():
+        shards.setdefault(r.text_crc32, set()).add(r.shard)
+    assert sum(len(s) > 1 for s in shards.values()) < 24
+    assert sorted(max(s) - min(s) for s in shards.values())[-2] <= 1
