@@ -13,6 +13,10 @@ class MissingCellError(DistrictflowError):
     """Selected population cells have no rows."""
 
 
+class RepeatedCellError(DistrictflowError):
+    """Several files hold the same kind, district and year."""
+
+
 class NoPredecessorError(DistrictflowError):
     """A changed district has no predecessor in the crosswalk."""
 

@@ -319,12 +319,6 @@ def check_row_count(spark: SparkSession, folder: str) -> DataFrame:
     return validate.row_counts(pop, merged, cmap)
 
 
-def check_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether every merge constituent carries the full column set."""
-    pop = read_population(spark, folder)
-    return validate.check_columns(pop, _code_map(spark, folder, strict=True))
-
-
 def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Violations per merged cell and rule: the gate before writing."""
     pop, cmap, merged = _merged_for_checks(spark, folder)

@@ -146,44 +146,30 @@ def constituent_references(pop: Population, kind: Kind, cmap: CodeMap) -> DataFr
     )
 
 
-def check_columns(pop: Population, cmap: CodeMap) -> DataFrame:
-    """Whether every constituent cell carries the merged table's full column set.
-
-    Rows stored in one table share a schema, so a column a constituent's
-    file lacked shows up as a column that is null on every row of that
-    constituent cell. One row per kind, changed district, year and
-    non-empty constituent: the number of columns with values, the table's
-    width, the columns without any value, and whether the sets agree.
+def column_sets(headers: DataFrame, cmap: CodeMap) -> DataFrame:
+    """Whether every file that goes into a merged cell has the columns of the merged table.
+
+    ``headers`` has the ``kind``, ``district``, ``year`` and ``header`` of each file; no rows
+    are read, so a column without values counts as present. The merged table has every
+    column that any of its constituents has. One row per merged cell and constituent
+    with a file: the columns it lacks, and ``ok`` if none.
     """
-    parts = []
-    for kind in KINDS:
-        t = pop.table(kind.name)
-        cols = t.columns
-        present = t.filter(F.col("district").isin(list(cmap.old_codes)) & F.col("year").isin(list(kind.years)))
-        present = present.groupBy("district", "year").agg(
-            *[F.max(F.when(~_is_missing(t, c), 1).otherwise(0)).alias(f"_h{i}") for i, c in enumerate(cols)]
-        )
-        missing = F.filter(
-            F.array(*[F.when(F.col(f"_h{i}") == 0, F.lit(c)) for i, c in enumerate(cols)]), lambda x: x.isNotNull()
-        )
-        per_source = present.select(
-            F.col("district").alias("old_code"),
-            "year",
-            sum((F.col(f"_h{i}") for i in range(len(cols))), F.lit(0)).cast("long").alias("input_columns"),
-            missing.alias("missing_columns"),
-        )
-        part = cmap.rows.join(per_source, "old_code").select(
-            F.lit(kind.name).alias("kind"),
+    files = headers.where("kind is not null and not copy").select(
+        "kind", F.col("district").alias("old_code"), "year", "header"
+    )
+    constituents = files.join(cmap.rows, "old_code")
+    merged = constituents.groupBy("kind", "new_code", "year").agg(
+        F.array_distinct(F.flatten(F.collect_set("header"))).alias("merged")
+    )
+    return (
+        constituents.join(merged, ["kind", "new_code", "year"])
+        .select(
+            "kind",
             F.col("new_code").alias("district"),
-            F.col("year").cast("int"),
+            "year",
             "ord",
             F.col("old_code").alias("source_district"),
-            "input_columns",
-            F.lit(len(cols)).cast("long").alias("output_columns"),
-            "missing_columns",
+            F.array_sort(F.array_except("merged", "header")).alias("missing_columns"),
         )
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("ok", F.col("input_columns") == F.col("output_columns"))
+        .withColumn("ok", F.size("missing_columns") == 0)
+    )

@@ -47,3 +47,21 @@ PROJECTED = (PERSON_PROJECTION, HOUSEHOLD_PROJECTION)
 ASSIGNED = (PERSON_ASSIGNMENT, HOUSEHOLD_ASSIGNMENT)
 
 CELL = ("district", "year")
+
+# Columns of the files, besides which district and year come from the file's name.
+_PERSON = "pid long, area string, sex int, age int, ethnicity int"
+_HOUSEHOLD = (
+    "hid long, area string, dwelling_type int, tenure int, rooms int, bedrooms int, occupants int, "
+    "central_heating boolean, composition int, hrp_nssec int, hrp_ethnicity int, communal_size int"
+)
+FILE_COLUMNS = {
+    "person_projection": _PERSON,
+    "household_projection": _HOUSEHOLD,
+    "person_assignment": _PERSON.replace("pid long", "pid long, hid long"),
+    "household_assignment": _HOUSEHOLD.replace("hid long", "hid long, hrpid long"),
+}
+
+
+def file_columns(kind: str) -> dict[str, str]:
+    """Name and type of each column that a kind's files have."""
+    return dict(column.split(" ") for column in FILE_COLUMNS[kind].split(", "))

@@ -11,6 +11,7 @@ binary-file scan).
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from uuid import uuid4
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions.filenames import last_part, parse_file_name
+from ..session import checkpoint_dir
 
 LISTING_SCHEMA = StructType(
     [
@@ -72,38 +74,46 @@ def scan_manifest(listing: DataFrame, roots: Sequence[str]) -> DataFrame:
     )
 
 
-def _list_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _open(path: str):
+    """The file system of ``path`` and the path there; a path without a scheme is local."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path) if "://" in path else (fs.LocalFileSystem(), path.removeprefix("file:"))
+
+
+def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     from pyarrow import fs
 
     for batch in batches:
         rows = []
-        for root, top in zip(batch["root"], batch["top"]):
-            local = fs.LocalFileSystem()
-            base = f"{root.rstrip('/')}/{top}"
-            info = local.get_file_info(base)
-            entries = [info]
-            if info.type == fs.FileType.Directory:
-                entries += local.get_file_info(fs.FileSelector(base, recursive=True))
-            for e in entries:
-                kind = {fs.FileType.File: "file", fs.FileType.Directory: "dir"}.get(e.type)
-                if kind is None:
-                    continue
-                rel = e.path[len(root.rstrip("/")) + 1 :]
-                mtime = pd.Timestamp(e.mtime_ns // 1000, unit="us", tz="UTC") if e.mtime_ns is not None else None
-                rows.append((root, rel, kind, e.size if kind == "file" else None, mtime))
-        yield pd.DataFrame(rows, columns=[f.name for f in LISTING_SCHEMA.fields])
+        for root, folder in zip(batch["root"], batch["folder"], strict=True):
+            system, base = _open(f"{root.rstrip('/')}/{folder}".rstrip("/"))
+            for entry in system.get_file_info(fs.FileSelector(base, allow_not_found=True)):
+                kind = {fs.FileType.File: "file", fs.FileType.Directory: "dir"}.get(entry.type)
+                if kind:
+                    size = entry.size if kind == "file" else None
+                    modified = pd.Timestamp(entry.mtime_ns // 1000, unit="us", tz="UTC") if entry.mtime_ns else None
+                    rows.append((root, f"{folder}/{entry.base_name}".lstrip("/"), kind, size, modified))
+        found = pd.DataFrame(rows, columns=[f.name for f in LISTING_SCHEMA.fields])
+        yield found.astype({"size_bytes": "Int64"})
 
 
 def list_tree(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
-    """A listing of real folders, one task per top-level entry of each root.
+    """A listing of real folders, on any file system that pyarrow reaches.
 
-    Only the top level of each root is read on the driver; every subtree is
-    listed recursively by an executor, so large trees are listed in parallel.
+    Folders are expanded level by level: each level's folders form a table whose rows
+    are dealt to the tasks, and the folders found there are the next level. So a deep
+    tree below a single entry is listed by many tasks too. Missing roots have no rows.
     """
-    import os
-
-    tops = [(r, name) for r in roots if os.path.isdir(r) for name in sorted(os.listdir(r))]
-    if not tops:
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    frame = spark.createDataFrame(tops, "root string, top string").repartition(len(tops))
-    return frame.mapInPandas(_list_subtrees, LISTING_SCHEMA)
+    store = f"{checkpoint_dir(spark)}/listings/{uuid4().hex}"
+    level = spark.createDataFrame([(r, "") for r in dict.fromkeys(roots)], "root string, folder string")
+    depth = 0
+    while True:
+        found = f"{store}/depth={depth}"
+        level.repartition(F.col("root"), F.col("folder")).mapInPandas(_list_folders, LISTING_SCHEMA).write.parquet(found)
+        level = (
+            spark.read.schema(LISTING_SCHEMA).parquet(found).where("entry_type = 'dir'").select("root", F.col("rel_path").alias("folder"))
+        )
+        if level.isEmpty():
+            return spark.read.schema(LISTING_SCHEMA).parquet(store)
+        depth += 1
