@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import stored
+
 # Lookup-derived tables (district lists, crosswalk, code map, per-cell
 # offsets) hold one row per district or per district and year. Up to this
 # many rows they are shipped whole to every task; beyond it the join falls
@@ -26,9 +28,9 @@ def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame
     Statistics per district and year (row counts, offsets) are tiny but sit
     on top of deep plans over the fact tables. Materialising them once keeps
     later plans shallow and gives the optimizer their exact size, so they are
-    broadcast. Beyond ``max_rows`` the result stays distributed.
+    broadcast. Beyond ``max_rows`` the result is written and stays distributed.
     """
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
-        return df
+        return stored(df)
     return df.sparkSession.createDataFrame(rows, df.schema)

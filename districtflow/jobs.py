@@ -15,7 +15,7 @@ from .config import DEFAULT_LAYOUT, FILES_PER_DISTRICT, PROJECTION_YEARS, SNAPSH
 from .functions.filenames import country_of, format_file_name
 from .functions.position import with_position
 from .operators import audit, checks, crosswalk, summaries, tasks, validate
-from .operators.merge import assignment_maps, contract_view, merge_assignment, merge_projection
+from .operators.merge import assignment_maps, contract_view, merge_assignment
 from .operators.rekey import CodeMap, id_map as build_id_map, id_offsets as build_id_offsets, recoded, remap
 from .plans import harmonise as harmonise_plan
 from .sources import lookups as lookup_scans
@@ -239,19 +239,19 @@ def remap_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_projections(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged, re-keyed projected people and households of changed districts."""
-    pop = read_population(spark, folder)
-    cmap = _code_map(spark, folder, strict=True)
-    parts = [contract_view(merge_projection(pop.table(k.name), k, cmap), k, with_link=False) for k in PROJECTED]
-    return _union(parts)
+    """Merged, re-keyed projected people and households of changed districts, checked and written."""
+    merged = harmonise_plan.merge_districts(
+        spark, read_population(spark, folder), read_lookups(spark, folder), new_output_dir(spark, "merged"), PROJECTED
+    )
+    return _union([contract_view(merged[k.name], k, with_link=False) for k in PROJECTED])
 
 
 def merge_assignments(spark: SparkSession, folder: str) -> DataFrame:
-    """Merged, re-keyed assigned people and households of changed districts."""
-    pop = read_population(spark, folder)
-    cmap = _code_map(spark, folder, strict=True)
-    maps = assignment_maps(pop, cmap, SNAPSHOT_YEARS)
-    return _union([contract_view(merge_assignment(pop.table(k.name), k, cmap, maps), k) for k in ASSIGNED])
+    """Merged, re-keyed assigned people and households of changed districts, checked and written."""
+    merged = harmonise_plan.merge_districts(
+        spark, read_population(spark, folder), read_lookups(spark, folder), new_output_dir(spark, "merged"), ASSIGNED
+    )
+    return _union([contract_view(merged[k.name], k) for k in ASSIGNED])
 
 
 def merged_district_summary(spark: SparkSession, folder: str) -> DataFrame:

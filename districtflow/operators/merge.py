@@ -11,10 +11,14 @@ record where each row came from.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.joins import small_table
+from ..session import stored
 from ..sources.kinds import Kind
 from ..sources.tables import Population
 from .rekey import CodeMap, constituent_offsets, id_map, recoded, remap
@@ -45,26 +49,15 @@ def merge_projection(table: DataFrame, kind: Kind, cmap: CodeMap, years: Sequenc
         .filter(F.col("ord") > 0)
         .select("new_code", "year", "ord", "start")
     )
-    first = rows.filter(F.col("ord") == 0).withColumn("_new_id", F.col(kind.id_col))
-    later = rows.filter(F.col("ord") > 0)
-    # A repeated id takes the new id of its last position. The last position
-    # is a grouped max (combined before the shuffle) joined back, not a
-    # window, so an id repeated over a large part of a cell is split by the
-    # adaptive skew join instead of filling one task.
+    # A repeated id takes the new id of its last position. Only ids that do repeat
+    # are joined back, which are few in any sound simulation.
     cell_id = ["new_code", "district", "year", kind.id_col]
-    last = later.groupBy(*cell_id).agg(F.max("position").alias("_last"))
-    last = last.select(*[F.col(c).alias(f"_l_{c}") for c in cell_id], "_last")
-    same = [later[c].eqNullSafe(last[f"_l_{c}"]) for c in cell_id]
-    cond = same[0]
-    for c in same[1:]:
-        cond = cond & c
-    later = (
-        later.join(last, cond, "left")
-        .join(starts, ["new_code", "year", "ord"])
-        .withColumn("_new_id", F.col("start") + F.coalesce("_last", "position"))
-        .drop("_last", "start", *[f"_l_{c}" for c in cell_id])
-    )
-    return _output(first.unionByName(later), table.columns, kind, "_new_id", None)
+    last = rows.filter(F.col("ord") > 0).groupBy(*cell_id).agg(F.max("position").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    last = small_table(last.filter("_n > 1").select(*[F.col(c).alias(f"_l_{c}") for c in cell_id], "_last"))
+    same = reduce(and_, (rows[c].eqNullSafe(last[f"_l_{c}"]) for c in cell_id))
+    new_id = F.coalesce(F.col("start") + F.coalesce("_last", "position"), kind.id_col)
+    merged = rows.join(last, same, "left").join(starts, ["new_code", "year", "ord"], "left").withColumn("_new_id", new_id)
+    return _output(merged, table.columns, kind, "_new_id", None)
 
 
 def assignment_maps(pop: Population, cmap: CodeMap, years: Sequence[int]) -> dict[str, DataFrame]:
@@ -72,8 +65,8 @@ def assignment_maps(pop: Population, cmap: CodeMap, years: Sequence[int]) -> dic
     from ..sources.kinds import HOUSEHOLD_PROJECTION, PERSON_PROJECTION
 
     return {
-        "person": id_map(pop.person_projection, PERSON_PROJECTION, cmap, years, later_only=True),
-        "household": id_map(pop.household_projection, HOUSEHOLD_PROJECTION, cmap, years, later_only=True),
+        "person": stored(id_map(pop.person_projection, PERSON_PROJECTION, cmap, years, later_only=True)),
+        "household": stored(id_map(pop.household_projection, HOUSEHOLD_PROJECTION, cmap, years, later_only=True)),
     }
 
 

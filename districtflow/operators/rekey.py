@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from ..config import UNASSIGNED
 from ..functions.joins import small_table
 from ..functions.position import with_position
+from ..session import stored
 from ..sources.kinds import Kind
 from .crosswalk import code_map, require_predecessors
 
@@ -41,22 +42,28 @@ class CodeMap:
 
     ``rows`` has ``new_code, ord, old_code`` for every changed district and
     predecessor; ``old_codes`` lists the predecessor codes so that scans of
-    the population tables can skip every other district. ``stats`` keeps the
-    per-cell statistics of each table already scanned in this run (see
-    :func:`cell_stats`).
+    the population tables can skip every other district. ``stats`` and
+    ``rows_held`` keep the per-cell statistics and the predecessors' rows of each
+    table already scanned in this run (see :func:`cell_stats`, :func:`recoded`).
     """
 
     rows: DataFrame
     old_codes: tuple[str, ...]
     later_codes: tuple[str, ...]
     stats: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
+    rows_held: dict = field(default_factory=dict, compare=False, hash=False, repr=False)
 
     @classmethod
     def build(cls, source: DataFrame, target: DataFrame, changes: DataFrame, strict: bool = True) -> "CodeMap":
         cmap = code_map(source, target, changes)
         if strict:
             require_predecessors(cmap)
-        rows = small_table(cmap.filter(F.col("ord").isNotNull()).select("new_code", "ord", "old_code"))
+        return cls.of(cmap.filter(F.col("ord").isNotNull()).select("new_code", "ord", "old_code"))
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "CodeMap":
+        """The code map of given mergers: ``new_code``, ``ord`` (from 0) and ``old_code``."""
+        rows = small_table(rows)
         codes = rows.select("old_code", "ord").collect()
         old = tuple(sorted({r.old_code for r in codes}))
         later = tuple(sorted({r.old_code for r in codes if r.ord > 0}))
@@ -165,19 +172,15 @@ def id_map(
     the merges never look them up.
     """
     off = constituent_offsets(table, kind.id_col, cmap, years)
-    codes = cmap.later_codes if later_only else cmap.old_codes
+    rows = recoded(table, cmap, years)
     if later_only:
-        off = off.filter(F.col("ord") > 0)
-    rows = with_position(
-        table.filter(F.col("district").isin(list(codes)) & F.col("year").isin(list(years)))
-    )
+        rows = rows.filter(F.col("ord") > 0)
     last = (
         rows.filter(F.col(kind.id_col).isNotNull() & (F.col(kind.id_col) != UNASSIGNED))
-        .groupBy("district", "year", kind.id_col)
+        .groupBy("new_code", "ord", "district", "year", kind.id_col)
         .agg(F.max("position").alias("last_pos"))
     )
-    off = off.select("new_code", "year", "ord", F.col("old_code").alias("district"), "start")
-    return last.join(off, ["district", "year"]).select(
+    return last.join(off.select("new_code", "year", "ord", "start"), ["new_code", "year", "ord"]).select(
         F.col("new_code").alias("district"),
         F.col("year").cast("int").alias("year"),
         F.col("district").alias("source_district"),
@@ -187,13 +190,20 @@ def id_map(
     )
 
 
-def recoded(table: DataFrame, cmap: CodeMap, years: Sequence[int], id_col: str | None = None) -> DataFrame:
+def recoded(table: DataFrame, cmap: CodeMap, years: Sequence[int]) -> DataFrame:
     """Predecessor rows gathered under their new code, with constituent order.
 
     Adds ``new_code``, ``ord``, ``position`` and, from the table's own cell
     counts, ``out_start`` (rows of earlier constituents in the merged cell).
     A source listed for two changed districts appears under both.
+
+    Merging, mapping ids and checking all start from these rows, so a run
+    writes them once for each table; fewer years are taken from those held.
     """
+    wanted = {int(y) for y in years}
+    for held, years_held, rows in cmap.rows_held.get(id(table), ()):
+        if held is table and wanted <= years_held:
+            return rows.filter(F.col("year").isin(sorted(wanted)))
     rows = positioned(table, cmap, years)
     counts = cell_stats(table, cmap, years).select("old_code", "year", "rows")
     cells = _year_grid(cmap, years).join(counts, ["old_code", "year"], "left")
@@ -205,7 +215,9 @@ def recoded(table: DataFrame, cmap: CodeMap, years: Sequence[int], id_col: str |
         "ord",
         F.coalesce(F.sum(F.coalesce("rows", F.lit(0))).over(before), F.lit(0)).cast("long").alias("out_start"),
     ))
-    return rows.join(out, ["district", "year"])
+    rows = stored(rows.join(out, ["district", "year"]))
+    cmap.rows_held.setdefault(id(table), []).append((table, wanted, rows))
+    return rows
 
 
 def remap(

@@ -16,7 +16,8 @@ ones included. Per cell and rule the gate counts violations:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from ..config import UNASSIGNED
 from ..sources.kinds import HOUSEHOLD_ASSIGNMENT, KINDS, Kind
 from ..sources.tables import Population
-from .checks import _is_missing, area_groups, dangling
-from .rekey import CodeMap, cell_stats, recoded
+from .checks import _is_missing, area_groups, dangling, reference_rules
+from .rekey import CodeMap, cell_stats, predecessor_rows, recoded
 
 RULES = {
     "person_projection": ("rows", "unique_id", "id_bounds", "nulls"),
@@ -35,19 +36,24 @@ RULES = {
 }
 
 
-def merged_cells(cmap: CodeMap, kind: Kind) -> DataFrame:
+def years_of(kind: Kind, years: Sequence[int] | None) -> list[int]:
+    """The years of ``years`` (all, if None) that ``kind`` covers."""
+    return [y for y in kind.years if years is None or y in years]
+
+
+def merged_cells(cmap: CodeMap, years: Sequence[int]) -> DataFrame:
     return cmap.rows.select(F.col("new_code").alias("district")).distinct().select(
-        "district", F.explode(F.array(*[F.lit(int(y)) for y in kind.years])).alias("year")
+        "district", F.explode(F.array(*[F.lit(int(y)) for y in years])).alias("year")
     )
 
 
-def input_counts(table: DataFrame, kind: Kind, cmap: CodeMap) -> DataFrame:
+def input_counts(table: DataFrame, years: Sequence[int], cmap: CodeMap) -> DataFrame:
     """Rows of all constituents together per merged cell (0 when none)."""
-    per_source = cell_stats(table, cmap, kind.years).select("old_code", "year", F.col("rows").alias("_n"))
+    per_source = cell_stats(table, cmap, years).select("old_code", "year", F.col("rows").alias("_n"))
     per_new = cmap.rows.join(per_source, "old_code").groupBy(
         F.col("new_code").alias("district"), "year"
     ).agg(F.sum("_n").alias("input_rows"))
-    return merged_cells(cmap, kind).join(per_new, ["district", "year"], "left").select(
+    return merged_cells(cmap, years).join(per_new, ["district", "year"], "left").select(
         "district", "year", F.coalesce("input_rows", F.lit(0)).cast("long").alias("input_rows")
     )
 
@@ -57,7 +63,7 @@ def row_counts(pop: Population, merged: Mapping[str, DataFrame], cmap: CodeMap)
     parts = []
     for kind in KINDS:
         out = merged[kind.name].groupBy("district", "year").agg(F.count(F.lit(1)).alias("output_rows"))
-        part = input_counts(pop.table(kind.name), kind, cmap).join(out, ["district", "year"], "left").select(
+        part = input_counts(pop.table(kind.name), kind.years, cmap).join(out, ["district", "year"], "left").select(
             F.lit(kind.name).alias("kind"),
             "district",
             F.col("year").cast("int"),
@@ -88,19 +94,24 @@ def _cell_rules(merged: DataFrame, kind: Kind) -> DataFrame:
     return merged.groupBy("district", "year").agg(*aggs)
 
 
-def validate_tables(pop: Population, merged: Mapping[str, DataFrame], cmap: CodeMap) -> DataFrame:
+def validate_tables(
+    pop: Population, merged: Mapping[str, DataFrame], cmap: CodeMap, years: Sequence[int] | None = None
+) -> DataFrame:
     """Violations per merged cell and applicable rule, zeros included.
 
+    Checks the kinds that ``merged`` holds, in ``years`` if given.
+
     The merged row count is taken in the same aggregation pass as the id and
     null rules, so each merged table is aggregated once per grouping.
     """
     parts = []
-    for kind in KINDS:
+    for kind in (k for k in KINDS if k.name in merged):
         rules = RULES[kind.name]
+        checked = years_of(kind, years)
         table_cols = [c for c in pop.table(kind.name).columns]
         per_cell = _cell_rules(merged[kind.name].select(*table_cols), kind)
         cells = (
-            input_counts(pop.table(kind.name), kind, cmap)
+            input_counts(pop.table(kind.name), checked, cmap)
             .withColumn("year", F.col("year").cast("int"))
             .join(per_cell.withColumn("year", F.col("year").cast("int")), ["district", "year"], "left")
             .withColumn("rows", F.abs(F.coalesce("output_rows", F.lit(0)) - F.col("input_rows")))
@@ -113,7 +124,7 @@ def validate_tables(pop: Population, merged: Mapping[str, DataFrame], cmap: Code
                 .groupBy("district", F.col("year").cast("int").alias("year"))
                 .agg(F.count(F.lit(1)).alias("single_area"))
             )
-            refs = constituent_references(pop, kind, cmap)
+            refs = constituent_references(pop, kind, cmap, checked)
             cells = cells.join(split, ["district", "year"], "left").join(refs, ["district", "year"], "left")
         pairs = [F.struct(F.lit(r).alias("rule"), F.coalesce(F.col(r), F.lit(0)).cast("long").alias("violations")) for r in rules]
         parts.append(
@@ -126,21 +137,22 @@ def validate_tables(pop: Population, merged: Mapping[str, DataFrame], cmap: Code
     return out
 
 
-def constituent_references(pop: Population, kind: Kind, cmap: CodeMap) -> DataFrame:
-    """Constituent rows with an id or link absent from their projected cell."""
-    from .checks import reference_rules
-
-    rows = recoded(pop.table(kind.name), cmap, kind.years).select(
+def dangling_rows(pop: Population, kind: Kind, cmap: CodeMap, years: Sequence[int]) -> DataFrame:
+    """Constituent rows, once each, with an id or link absent from their projected cell."""
+    rows = recoded(pop.table(kind.name), cmap, years).select(
         "new_code", "district", "year", "row_pos", kind.id_col, kind.link_col
     )
-    bad = None
+    parts = []
     for k, col, ref, sentinel in reference_rules(pop):
-        if k is not kind:
-            continue
-        part = dangling(rows, col, ref, sentinel).select("new_code", "district", "year", "row_pos")
-        bad = part if bad is None else bad.unionByName(part)
+        if k is kind:
+            parts.append(dangling(rows, col, predecessor_rows(ref, cmap, years), sentinel))
+    return reduce(DataFrame.unionByName, parts).select("new_code", "district", "year", "row_pos").distinct()
+
+
+def constituent_references(pop: Population, kind: Kind, cmap: CodeMap, years: Sequence[int]) -> DataFrame:
+    """Number of such rows per merged cell."""
     return (
-        bad.distinct()
+        dangling_rows(pop, kind, cmap, years)
         .groupBy(F.col("new_code").alias("district"), F.col("year").cast("int").alias("year"))
         .agg(F.count(F.lit(1)).alias("references"))
     )

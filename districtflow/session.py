@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,6 +52,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as a table below the shared checkpoint folder, and read from there.
+
+    Later steps read the rows instead of computing them again, see their real size, and
+    survive the loss of executors.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_output_dir(spark: SparkSession, purpose: str) -> str:
     """A folder below the shared checkpoint folder that no earlier run used."""
     base = spark.conf.get("spark.districtflow.output.dir", None) or checkpoint_dir(spark)
