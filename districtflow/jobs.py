@@ -16,7 +16,7 @@ from .functions.filenames import country_of, format_file_name
 from .functions.position import with_position
 from .operators import audit, checks, crosswalk, summaries, tasks, validate
 from .operators.merge import assignment_maps, contract_view, merge_assignment
-from .operators.rekey import CodeMap, id_map as build_id_map, id_offsets as build_id_offsets, recoded, remap
+from .operators.rekey import CodeMap, id_map as build_id_map, id_offsets as build_id_offsets, id_ranges, recoded, remap
 from .plans import harmonise as harmonise_plan
 from .sources import lookups as lookup_scans
 from .sources import manifest as manifests
@@ -192,6 +192,15 @@ def id_map(spark: SparkSession, folder: str) -> DataFrame:
     return _union(parts)
 
 
+def district_id_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The id range each predecessor occupies in every harmonised cell."""
+    pop = read_population(spark, folder)
+    cmap = CodeMap.of(
+        _members(spark, folder).select(F.col("target").alias("new_code"), "ord", F.col("source").alias("old_code"))
+    )
+    return _union([id_ranges(pop.table(k.name), k, cmap, PROJECTION_YEARS) for k in PROJECTED])
+
+
 def recode_districts(spark: SparkSession, folder: str) -> DataFrame:
     """Predecessor rows gathered under their new code."""
     pop = read_population(spark, folder)
@@ -565,6 +574,24 @@ def refresh_rerun_districts(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_targets(plan.filter(F.col("action") == "newer"), _members(spark, folder))
 
 
+def release_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Release every complete and faultless district-year; tell why the others are held back."""
+    from .plans.release import release_population as release
+
+    done = release(
+        spark, read_population(spark, folder), read_lookups(spark, folder), read_table(spark, folder, "task_states"),
+        new_output_dir(spark, "released"),
+    )
+    return done.report
+
+
+def harmonise_dry_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations of current and planned mergers with the input rows that cause them."""
+    return harmonise_plan.dry_run_report(
+        read_population(spark, folder), read_lookups(spark, folder), read_table(spark, folder, "planned_changes")
+    )
+
+
 # Streaming -----------------------------------------------------------------------------------
 
 

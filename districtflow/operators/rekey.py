@@ -82,7 +82,7 @@ def cell_stats(table: DataFrame, cmap: CodeMap, years: Sequence[int]) -> DataFra
     """Rows and largest ids of every predecessor cell, as a local table.
 
     One row per predecessor district and year present: ``old_code, year,
-    rows`` and ``max_<id>`` for each id column the table has. A merge run
+    rows``, ``min_<id>`` and ``max_<id>`` for each id column the table has. A merge run
     needs these statistics of the same table several times (positions,
     offsets, id maps, row checks); they come from one scan per table and set
     of years, and a request for fewer years reuses the statistics of a
@@ -96,7 +96,7 @@ def cell_stats(table: DataFrame, cmap: CodeMap, years: Sequence[int]) -> DataFra
     stats = small_table(
         predecessor_rows(table, cmap, sorted(wanted))
         .groupBy("district", "year")
-        .agg(F.count(F.lit(1)).alias("rows"), *[F.max(c).alias(f"max_{c}") for c in ids])
+        .agg(F.count(F.lit(1)).alias("rows"), *[of(c).alias(f"{name}_{c}") for c in ids for name, of in (("min", F.min), ("max", F.max))])
         .withColumnRenamed("district", "old_code")
     )
     cmap.stats.setdefault(id(table), []).append((table, wanted, stats))
@@ -151,6 +151,45 @@ def id_offsets(table: DataFrame, kind: Kind, cmap: CodeMap, years: Sequence[int]
     )
 
 
+def id_ranges(table: DataFrame, kind: Kind, cmap: CodeMap, years: Sequence[int]) -> DataFrame:
+    """The ids that each constituent occupies in every merged cell, constituents without rows included.
+
+    The first constituent keeps its ids, which lie between ``first_id`` and ``last_id``.
+    Those of a later one are ``first_id`` plus the row's position in its own file.
+    """
+    smallest = cell_stats(table, cmap, years).select("old_code", "year", F.col(f"min_{kind.id_col}").alias("min_id"))
+    cells = constituent_offsets(table, kind.id_col, cmap, years).join(smallest, ["old_code", "year"], "left")
+    kept, filled = F.col("ord") == 0, F.col("rows") > 0
+    return cells.select(
+        F.lit(kind.id_kind).alias("id_kind"),
+        F.col("new_code").alias("district"),
+        F.col("year").cast("int").alias("year"),
+        F.col("ord").cast("int").alias("ord"),
+        F.col("old_code").alias("source_district"),
+        "rows",
+        F.when(filled, F.when(kept, F.col("min_id")).otherwise(F.col("start"))).cast("long").alias("first_id"),
+        F.when(filled, F.when(kept, F.col("max_id")).otherwise(F.col("start") + F.col("rows") - 1)).cast("long").alias("last_id"),
+    )
+
+
+def traced(ids: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Where merged ids (``id_kind, district, year, id``) come from, without the id map.
+
+    Adds ``source_district`` and either ``old_id``, for ids that were kept, or the row's
+    ``position`` in its file. Ids in no range are left out. A cell has a range for each
+    constituent, so each id meets a handful of them.
+    """
+    cell = ["id_kind", "district", "year"]
+    inside = F.col("id").between(F.col("first_id"), F.col("last_id"))
+    return ids.join(small_table(ranges), cell).where(inside).select(
+        *cell,
+        "id",
+        "source_district",
+        F.when(F.col("ord") == 0, F.col("id")).alias("old_id"),
+        F.when(F.col("ord") > 0, F.col("id") - F.col("first_id")).alias("position"),
+    )
+
+
 def positioned(table: DataFrame, cmap: CodeMap, years: Sequence[int]) -> DataFrame:
     """Predecessor rows with their zero-based position in the source cell."""
     return with_position(predecessor_rows(table, cmap, years))

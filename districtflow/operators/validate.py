@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -185,3 +186,46 @@ def column_sets(headers: DataFrame, cmap: CodeMap) -> DataFrame:
         )
         .withColumn("ok", F.size("missing_columns") == 0)
     )
+
+
+def violating_rows(pop: Population, merged: Mapping[str, DataFrame], cmap: CodeMap) -> DataFrame:
+    """The input rows that break each rule: ``kind, district, year, rule, source_district, source_row_pos``.
+
+    A row is named once for each rule it breaks. Where rows break a rule together, by
+    sharing an id or by splitting a household over areas, all of them are named.
+    """
+    cell = ["district", "year"]
+    parts = []
+
+    def named(kind: Kind, rule: str, rows: DataFrame) -> None:
+        parts.append(
+            rows.select(
+                F.lit(kind.name).alias("kind"), "district", F.col("year").cast("int"), F.lit(rule).alias("rule"),
+                "source_district", F.col("source_row_pos").cast("long").alias("source_row_pos"),
+            )
+        )
+
+    def sharing(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+        return rows.join(groups.select(*cell, key), [*cell, key], "left_semi")
+
+    for kind in (k for k in KINDS if k.name in merged):
+        rows = merged[kind.name]
+        for rule, column, values in (
+            ("unique_id", kind.id_col, rows.where(F.col(kind.id_col).isNotNull())),
+            *([("unique_head", "hrpid", rows.where(F.col("hrpid") != UNASSIGNED))] if kind is HOUSEHOLD_ASSIGNMENT else []),
+        ):
+            named(kind, rule, sharing(values, values.groupBy(*cell, column).count().where("count > 1"), column))
+        below = F.col(kind.id_col) < 0
+        if kind.link_col:
+            below = below | (F.col(kind.link_col) < UNASSIGNED)
+        named(kind, "id_bounds", rows.where(below))
+        named(kind, "nulls", rows.where(reduce(or_, (_is_missing(rows, c) for c in pop.table(kind.name).columns))))
+        if kind.assigned:
+            key = "hrpid" if kind is HOUSEHOLD_ASSIGNMENT else "hid"
+            named(kind, "single_area", sharing(rows, area_groups(rows, key).where("areas > 1"), key))
+            dangling_source = dangling_rows(pop, kind, cmap, kind.years).select(
+                F.col("new_code").alias("_new"), "year", F.col("district").alias("source_district"),
+                F.col("row_pos").alias("source_row_pos"),
+            )
+            named(kind, "references", dangling_source.withColumnRenamed("_new", "district"))
+    return reduce(DataFrame.unionByName, parts)
