@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT_LAYOUT, FILES_PER_DISTRICT, PROJECTION_YEARS, SNAPSHOT_YEARS
 from .functions.filenames import country_of, format_file_name
+from .functions.joins import small_table
 from .functions.position import with_position
 from .operators import audit, checks, crosswalk, summaries, tasks, validate
 from .operators.merge import assignment_maps, contract_view, merge_assignment
@@ -443,11 +444,13 @@ def missing_sim_outputs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def audit_published(spark: SparkSession, folder: str) -> DataFrame:
-    """Final completeness audit of the collated roots."""
-    return audit.audit_published(
-        _manifest(spark, folder), read_table(spark, folder, "target_districts"), DEFAULT_LAYOUT.collated_roots
-    )
+def audit_published(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Final completeness audit of the collated roots; if ``strict``, print the coverage and fail unless all is well."""
+    manifest, targets = _manifest(spark, folder), read_table(spark, folder, "target_districts")
+    report = audit.audit_published(manifest, targets, DEFAULT_LAYOUT.collated_roots)
+    if strict:
+        audit.require_published(report, audit.audit_coverage(manifest, targets))
+    return report
 
 
 # Task log -------------------------------------------------------------------------------
@@ -556,22 +559,35 @@ def publish_country_year(spark: SparkSession, folder: str) -> DataFrame:
     return publish(spark, tables, new_output_dir(spark, "published"))
 
 
-def publish_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan of the update-only copy of snapshot-year simulation files (dry run)."""
+def _publish_plan(spark: SparkSession, folder: str) -> DataFrame:
     from .plans.publish import publish_plan
 
-    plan = publish_plan(_listing(spark, folder), DEFAULT_LAYOUT.sim_output_root, DEFAULT_LAYOUT.published_root,
+    return publish_plan(_listing(spark, folder), DEFAULT_LAYOUT.sim_output_root, DEFAULT_LAYOUT.published_root,
                         DEFAULT_LAYOUT.sim_data_dir)
+
+
+def publish_incremental(spark: SparkSession, folder: str, dry_run: bool = True) -> DataFrame:
+    """Plan of the update-only copy of snapshot-year simulation files, carried out unless ``dry_run``."""
+    from .plans.publish import perform_publish
+
+    plan = _publish_plan(spark, folder)
+    if not dry_run:
+        perform_publish(plan, f"{new_output_dir(spark, 'published')}/ledger")
     return plan.select("source_path", "target_path", "country", "year", "action")
 
 
-def refresh_rerun_districts(spark: SparkSession, folder: str) -> DataFrame:
-    """Target districts made stale by re-simulated source districts."""
-    from .plans.publish import publish_plan, refresh_targets
+def refresh_rerun_districts(spark: SparkSession, folder: str, published: str | None = None) -> DataFrame:
+    """Target districts made stale by re-simulated source districts, after harmonising and publishing them again."""
+    from .plans.publish import refresh_published, refresh_targets
 
-    plan = publish_plan(_listing(spark, folder), DEFAULT_LAYOUT.sim_output_root, DEFAULT_LAYOUT.published_root,
-                        DEFAULT_LAYOUT.sim_data_dir)
-    return refresh_targets(plan.filter(F.col("action") == "newer"), _members(spark, folder))
+    newer = _publish_plan(spark, folder).filter(F.col("action") == "newer")
+    stale = small_table(refresh_targets(newer, _members(spark, folder)))
+    districts = sorted({r.district for r in stale.select("district").collect()})
+    if districts:
+        refresh_published(
+            spark, read_population(spark, folder), read_lookups(spark, folder), districts, published or new_output_dir(spark, "published")
+        )
+    return stale
 
 
 def release_population(spark: SparkSession, folder: str) -> DataFrame:
@@ -595,26 +611,25 @@ def harmonise_dry_run_report(spark: SparkSession, folder: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------------------------
 
 
-def _run_stream(spark: SparkSession, start, schema: str) -> DataFrame:
-    out = new_output_dir(spark, "stream")
-    query = start(f"{out}/checkpoint", f"{out}/result")
-    query.awaitTermination()
+def _run_stream(spark: SparkSession, start, schema: str, output: str | None) -> DataFrame:
+    """Run a monitor over what is there; with the ``output`` of an earlier run it goes on from there."""
     from .sinks.files import exists
+    from .streaming.monitor import read_result
 
-    if not exists(spark, f"{out}/result"):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{out}/result")
+    out = output or new_output_dir(spark, "stream")
+    start(f"{out}/checkpoint", f"{out}/result").awaitTermination()
+    return read_result(spark, f"{out}/result") if exists(spark, f"{out}/result") else spark.createDataFrame([], schema)
 
 
-def monitor_task_states(spark: SparkSession, folder: str) -> DataFrame:
+def monitor_task_states(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Tasks per job and phase, maintained from the streamed task log."""
     from .streaming.monitor import monitor_task_states as monitor
 
     return _run_stream(spark, lambda cp, res: monitor(spark, folder, "task_states*.parquet", cp, res),
-                       "job_id string, phase string, tasks long")
+                       "job_id string, phase string, tasks long", output)
 
 
-def stream_download_progress(spark: SparkSession, folder: str) -> DataFrame:
+def stream_download_progress(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Files per download folder, maintained from the streamed listing."""
     from .streaming.monitor import stream_download_progress as track
 
@@ -623,14 +638,35 @@ def stream_download_progress(spark: SparkSession, folder: str) -> DataFrame:
         lambda cp, res: track(spark, folder, "file_listing*.parquet", DEFAULT_LAYOUT.download_root,
                               FILES_PER_DISTRICT, cp, res),
         "folder string, files long, complete boolean, last_modified timestamp",
+        output,
     )
 
 
-def harmonise_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Resumable harmonise run; returns the committed harmonised rows."""
+def stream_ready_districts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Current districts that can be harmonised already, maintained from the streamed task log."""
+    from .streaming.monitor import stream_ready_districts as track
+
+    members, targets = _members(spark, folder), read_table(spark, folder, "target_districts")
+    return _run_stream(
+        spark,
+        lambda cp, res: track(spark, folder, "task_states*.parquet", members, targets, cp, res),
+        "district string, constituents long, succeeded long, ready boolean, ready_at timestamp",
+        output,
+    )
+
+
+def harmonise_resume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Resumable harmonise run; with the ``output`` of a stopped run it goes on there. Returns all committed rows."""
     from .plans.resume import harmonise_resumable
 
     tables = harmonise_resumable(
-        spark, read_population(spark, folder), read_lookups(spark, folder), new_output_dir(spark, "resumable")
+        spark, read_population(spark, folder), read_lookups(spark, folder), output or new_output_dir(spark, "resumable")
     )
     return harmonise_plan.harmonised_view(tables)
+
+
+def harmonise_resume_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches, cells and rows that each resumable run has committed, and what is still to do."""
+    from .plans.resume import resume_progress
+
+    return resume_progress(read_table(spark, folder, "harmonise_ledger"), read_table(spark, folder, "target_districts"))

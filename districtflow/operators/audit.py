@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..config import BASE_HOUSEHOLD_FILE, FILES_PER_DISTRICT, SNAPSHOT_YEARS
 from ..sources.kinds import KINDS
 from ..sources.manifest import file_entries
+from ..errors import AuditFailedError
 from ..functions.filenames import format_file_name
 
 ASSIGNED_FILE_KINDS = ("ass", "ass_hh")
@@ -149,6 +150,14 @@ def audit_published(manifest: DataFrame, targets: DataFrame, roots: Sequence[str
     return out.select("check", F.col("violations").cast("long"), (F.col("violations") == 0).alias("passed"))
 
 
+def require_published(report: DataFrame, coverage: DataFrame) -> None:
+    """Print the files found for each district, then raise :class:`AuditFailedError` if a check failed."""
+    coverage.orderBy("code").show(coverage.count(), truncate=False)
+    failed = [f"{r.check} ({r.violations})" for r in report.where("not passed").orderBy("check").collect()]
+    if failed:
+        raise AuditFailedError(f"failed checks: {', '.join(failed)}")
+
+
 # Reference SQL (DuckDB, over the listing and lookup tables) for the audits
 # with the default layout; the test suite compares the operators with it.
 

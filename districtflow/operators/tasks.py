@@ -24,7 +24,8 @@ def state_rank(state: Column | str = "state") -> Column:
     return F.when(s == "active", 0).when(s == "running", 1).when(s == "completed", 2)
 
 
-def _latest(df: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
+def latest_by(df: DataFrame, keys: list[str], extra_aggs: list[Column] | None = None) -> DataFrame:
+    """The current observation of each group, whatever order the rows come in."""
     present = [c for c in OBSERVATION if c in df.columns]
     order = F.struct(
         F.col("reported_at").alias("_t"),
@@ -39,7 +40,7 @@ def _latest(df: DataFrame, keys: list[str], extra_aggs: list[Column] | None = No
 
 def latest_task_state(log: DataFrame) -> DataFrame:
     """The current observation of every (job_id, task_id)."""
-    out = _latest(log, ["job_id", "task_id"])
+    out = latest_by(log, ["job_id", "task_id"])
     return out.select("job_id", "task_id", "district", "state", "exit_code", "started_at", "ended_at", "reported_at")
 
 
@@ -54,7 +55,7 @@ def run_status(state: Column, exit_code: Column) -> Column:
 
 def district_run_status(log: DataFrame, sources: DataFrame) -> DataFrame:
     """Outcome of each district's most recent task across all batch jobs."""
-    latest = _latest(log, ["district"], [F.count_distinct("job_id").alias("jobs")])
+    latest = latest_by(log, ["district"], [F.count_distinct("job_id").alias("jobs")])
     codes = sources.select(F.col("code").alias("district")).unionByName(latest.select("district")).distinct()
     joined = codes.join(latest, "district", "left")
     return joined.select(
@@ -82,7 +83,7 @@ def last_nonblank_line(text: Column | str) -> Column:
 def task_failures(log: DataFrame) -> DataFrame:
     """Failed task attempts with the final line of their error text."""
     failed = log.filter(_failed(log))
-    latest = _latest(failed, ["job_id", "task_id"])
+    latest = latest_by(failed, ["job_id", "task_id"])
     return latest.select(
         "job_id", "task_id", "district", "exit_code", "ended_at",
         last_nonblank_line("failure_info").alias("last_line"),
@@ -94,7 +95,7 @@ def task_runtimes(log: DataFrame) -> DataFrame:
     done = log.filter(
         (F.col("state") == "completed") & F.col("started_at").isNotNull() & F.col("ended_at").isNotNull()
     )
-    latest = _latest(done, ["job_id", "task_id"])
+    latest = latest_by(done, ["job_id", "task_id"])
     micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
     return latest.select(
         "job_id", "task_id", "district", "node_id",

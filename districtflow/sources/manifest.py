@@ -74,7 +74,7 @@ def scan_manifest(listing: DataFrame, roots: Sequence[str]) -> DataFrame:
     )
 
 
-def _open(path: str):
+def open_path(path: str):
     """The file system of ``path`` and the path there; a path without a scheme is local."""
     from pyarrow import fs
 
@@ -87,7 +87,7 @@ def _list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for root, folder in zip(batch["root"], batch["folder"], strict=True):
-            system, base = _open(f"{root.rstrip('/')}/{folder}".rstrip("/"))
+            system, base = open_path(f"{root.rstrip('/')}/{folder}".rstrip("/"))
             for entry in system.get_file_info(fs.FileSelector(base, allow_not_found=True)):
                 kind = {fs.FileType.File: "file", fs.FileType.Directory: "dir"}.get(entry.type)
                 if kind:

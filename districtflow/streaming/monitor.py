@@ -1,6 +1,6 @@
 """Live views of a batch run while observations and listings stream in.
 
-Both jobs keep their state in Spark's state store (checkpointed), so a
+The jobs keep their state in Spark's state store (checkpointed), so a
 restarted query resumes where it stopped without counting anything twice,
 and results do not depend on the order rows arrive in:
 
@@ -10,17 +10,24 @@ and results do not depend on the order rows arrive in:
 * download progress drops repeated listing entries, then counts files per
   top-level folder.
 
-Each micro-batch's complete result replaces a small result table through
-``foreachBatch``; rewriting the same batch after a restart is idempotent.
+* readiness keeps each district's deciding observation, so a later failed
+  resubmission takes an earlier answer back.
+
+Each micro-batch's complete result is written beside the earlier ones through
+``foreachBatch`` and readers take the latest, so they never find it missing;
+rewriting the same batch after a restart changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.tasks import state_rank
+from ..functions.joins import small_table
+from ..operators.tasks import latest_by, run_status, state_rank
 
 
 def task_phase(state, exit_code):
@@ -48,21 +55,28 @@ def phase_counts(tasks: DataFrame) -> DataFrame:
     )
 
 
-def _replace_table(path: str):
+def _keep_result(path: str, result: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Write each micro-batch's result as one file in a folder of its own; see :func:`read_result`."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        result(batch).coalesce(1).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete result of a monitor, also while it is running."""
+    results = spark.read.parquet(path)
+    return results.where(F.col("batch") == results.agg(F.max("batch")).first()[0]).drop("batch")
+
+
 def _stream(spark: SparkSession, folder: str, pattern: str, files_per_trigger: int) -> DataFrame:
-    """Parquet files named like ``pattern`` arriving in ``folder``, as a stream."""
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+    """Parquet files and tables named like ``pattern`` in ``folder``, with what arrives there, as a stream."""
+    source = f"{folder.rstrip('/')}/{pattern}"
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
+        spark.readStream.schema(spark.read.parquet(source).schema)
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .parquet(source)
     )
 
 
@@ -74,7 +88,7 @@ def monitor_task_states(spark: SparkSession, folder: str, pattern: str, checkpoi
     return (
         per_task.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _replace_table(result)(phase_counts(batch), batch_id))
+        .foreachBatch(_keep_result(result, phase_counts))
         .trigger(availableNow=True)
         .start()
     )
@@ -106,7 +120,50 @@ def stream_download_progress(spark: SparkSession, folder: str, pattern: str, roo
         folder_progress(stream, root)
         .writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: _replace_table(result)(progress_result(batch, expected), batch_id))
+        .foreachBatch(_keep_result(result, lambda progress: progress_result(progress, expected)))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def ready_districts(latest: DataFrame, members: DataFrame, targets: DataFrame) -> DataFrame:
+    """Which target districts can be harmonised, because every constituent's latest task succeeded.
+
+    ``latest`` has each simulated district's deciding observation; ``members`` tells the
+    constituents (``source``) of each ``target``. Districts without constituents are never ready.
+    """
+    seen = latest.select(F.col("district").alias("source"), run_status(F.col("state"), F.col("exit_code")).alias("status"), "reported_at")
+    per_target = (
+        members.select("target", "source").distinct()
+        .join(seen, "source", "left")
+        .groupBy(F.col("target").alias("district"))
+        .agg(
+            F.count(F.lit(1)).alias("constituents"),
+            F.count_if(F.col("status") == "succeeded").alias("succeeded"),
+            F.max("reported_at").alias("latest"),
+        )
+    )
+    ready = F.coalesce(F.col("succeeded") == F.col("constituents"), F.lit(False))
+    none = F.lit(0).cast("long")
+    return targets.select(F.col("code").alias("district")).distinct().join(per_target, "district", "left").select(
+        "district",
+        F.coalesce("constituents", none).alias("constituents"),
+        F.coalesce("succeeded", none).alias("succeeded"),
+        ready.alias("ready"),
+        F.when(ready, F.col("latest")).alias("ready_at"),
+    )
+
+
+def stream_ready_districts(spark: SparkSession, folder: str, pattern: str, members: DataFrame, targets: DataFrame,
+                           checkpoint: str, result: str, files_per_trigger: int = 1) -> StreamingQuery:
+    """Start telling, from task-log files named ``pattern`` arriving in ``folder``, which districts are ready."""
+    log = _stream(spark, folder, pattern, files_per_trigger).drop("failure_info", "node_id")
+    members, targets = small_table(members.select("target", "source")), small_table(targets.select("code"))
+    return (
+        latest_by(log, ["district"])
+        .writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_keep_result(result, lambda latest: ready_districts(latest, members, targets)))
         .trigger(availableNow=True)
         .start()
     )

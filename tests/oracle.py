@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = (
     "source_districts", "target_districts", "boundary_changes", "person_projection", "household_projection",
-    "person_assignment", "household_assignment", "task_states", "file_listing",
+    "person_assignment", "household_assignment", "task_states", "file_listing", "harmonise_ledger",
 )
 
 

@@ -44,7 +44,7 @@ def test_task_monitor_matches_batch_and_resumes(spark, log, tmp_path):
     monitor.monitor_task_states(spark, str(src), "task_states-0[01].parquet", cp, res).awaitTermination()
     # Restart with the same checkpoint once the remaining files are visible.
     monitor.monitor_task_states(spark, str(src), "task_states-*.parquet", cp, res).awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(res).collect())
+    got = sorted(tuple(r) for r in monitor.read_result(spark, res).collect())
     assert got == batch_phase_counts(log)
 
 
@@ -56,7 +56,7 @@ def test_download_progress_matches_batch(spark, data_root, tmp_path):
     split_files(listing, str(src), "file_listing", 3)
     cp, res = str(tmp_path / "cp"), str(tmp_path / "res")
     monitor.stream_download_progress(spark, str(src), "file_listing-*.parquet", root, 69, cp, res).awaitTermination()
-    got = {r.folder: (r.files, r.complete) for r in spark.read.parquet(res).collect()}
+    got = {r.folder: (r.files, r.complete) for r in monitor.read_result(spark, res).collect()}
     counts = audit.audit_file_counts(listing, root, expected=-1)
     want = {r.folder: (r.files, r.files >= 69) for r in counts.collect()}
     assert got == want
