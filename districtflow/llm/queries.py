@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe, licenses, log_bilinear, mixing, quality_classifier, quality_rules, sharding, simhash
+from . import bpe, licenses, log_bilinear, mixing, quality_classifier, quality_rules, sharding, simhash, substrings
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
@@ -67,3 +67,8 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.shard_documents(documents(spark, folder), shards=24).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has."""
+    return substrings.removal_digests(documents(spark, folder))
