@@ -93,16 +93,14 @@ def test_refresh_replaces_only_the_cells_of_its_district(spark, few, tmp_path):
     out = str(tmp_path / "published")
     publish_country_year(spark, harmonise.validated_tables(spark, pop, lookups), out)
     before = {p: p.read_bytes() for p in (tmp_path / "published").rglob("*.parquet")}
-    one = pop.household_assignment.filter(F.col("district") == kept[0]).first()
-    fewer = pop.household_assignment.filter(
-        (F.col("district") != kept[0]) | (F.col("year") != one.year) | (F.col("row_pos") != one.row_pos)
-    )
-    again = Population(pop.person_projection, pop.household_projection, pop.person_assignment, fewer)
+    households = pop.household_assignment.withColumn("tenure", F.lit(77))
+    again = Population(pop.person_projection, pop.household_projection, pop.person_assignment, households)
     cells = refresh_published(spark, again, lookups, [kept[0]], out)
     assert {r.district for r in cells.collect()} == {kept[0]} and spark.read.parquet(f"{out}/ledger").count() == 20
     assert all(p.read_bytes() == data for p, data in before.items() if f"district={kept[0]}" not in str(p))
-    back = spark.read.parquet(f"{out}/household_assignment").where(F.col("district") == kept[0])
-    assert back.count() == fewer.where(F.col("district") == kept[0]).count()
+    back = spark.read.parquet(f"{out}/household_assignment").where("tenure = 77")
+    assert {r.district for r in back.collect()} == {kept[0]}
+    assert back.count() == households.where(F.col("district") == kept[0]).count()
 
 
 def test_dry_run_names_the_rows_behind_each_violation(spark, few):
