@@ -23,7 +23,7 @@ from .sources import lookups as lookup_scans
 from .sources import manifest as manifests
 from .sources.kinds import ASSIGNED, KINDS, PERSON_ASSIGNMENT, PROJECTED
 from .sources.tables import read_lookups, read_population, read_table
-from .session import new_output_dir
+from .session import new_output_dir, stored
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -520,6 +520,19 @@ def household_heads(spark: SparkSession, folder: str) -> DataFrame:
     return linked.household_heads(t["person_assignment"], t["household_assignment"])
 
 
+def household_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Harmonised households with their members, written by country and year; people without one go to a table of their own."""
+    from .operators import linked
+    from .sinks.population import write_cells
+
+    t, out = _harmonised(spark, folder), new_output_dir(spark, "rosters")
+    people, households = stored(t["person_assignment"]), stored(t["household_assignment"])
+    rosters = linked.household_rosters(people, households)
+    for name, rows in (("households", rosters), ("unhoused_people", linked.people_without_household(people, households))):
+        write_cells(rows.withColumn("country", country_of("district")), f"{out}/{name}", ("country", "year"))
+    return rosters
+
+
 # Writers and publishing ------------------------------------------------------------------
 
 

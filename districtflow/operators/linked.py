@@ -54,3 +54,34 @@ def household_heads(people: DataFrame, households: DataFrame) -> DataFrame:
         F.col("hrpid").cast("long"), F.col("_head.age").cast("int").alias("head_age"),
         F.col("_head.sex").cast("int").alias("head_sex"),
     )
+
+
+def household_rosters(people: DataFrame, households: DataFrame) -> DataFrame:
+    """Each household with the ids and ages of its members, in the order of the people's file.
+
+    Null ids and ages keep their place. A household without members, or whose id is null
+    or ``-1``, has two empty lists. Households that share an id each list all its members.
+    """
+    hid = F.col("hid")
+    members = (
+        people.filter(hid.isNotNull() & (hid != UNASSIGNED))
+        .groupBy("district", "year", "hid")
+        .agg(F.sort_array(F.collect_list(F.struct("row_pos", "pid", "age"))).alias("_m"))
+    )
+    listed = F.coalesce(F.array_contains("members", F.col("hrpid")), F.lit(False)) & (F.col("hrpid") != UNASSIGNED)
+    return (
+        households.select("district", "year", "row_pos", "hid", "hrpid", "area")
+        .join(members, ["district", "year", "hid"], "left")
+        .select(
+            "district", F.col("year").cast("int").alias("year"), "row_pos", "hid", "hrpid", "area",
+            F.coalesce("_m.pid", F.array().cast("array<bigint>")).alias("members"),
+            F.coalesce("_m.age", F.array().cast("array<int>")).alias("ages"),
+        )
+        .withColumn("head_listed", F.coalesce(listed, F.lit(False)))
+    )
+
+
+def people_without_household(people: DataFrame, households: DataFrame) -> DataFrame:
+    """People whose link is ``-1`` or null, or names no household of their district and year."""
+    known = households.filter(F.col("hid") != UNASSIGNED).select("district", "year", "hid")
+    return people.join(known, ["district", "year", "hid"], "left_anti")
