@@ -533,6 +533,22 @@ def household_rosters(spark: SparkSession, folder: str) -> DataFrame:
     return rosters
 
 
+def restore_former_districts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged people and households under their former districts and ids, written by former district and year."""
+    from .operators.restore import former_ids, restored
+    from .sinks.population import write_cells
+
+    pop, cmap = read_population(spark, folder), _code_map(spark, folder)
+    merged = harmonise_plan.merged_tables(pop, cmap, kinds=ASSIGNED)
+    former, out, parts = former_ids(pop, cmap, SNAPSHOT_YEARS), new_output_dir(spark, "restored"), []
+    for k in ASSIGNED:
+        rows = stored(restored(merged[k.name].drop("source_district", "source_row_pos"), k, former))
+        before = {"district": F.col("source_district"), k.id_col: F.col("former_id"), k.link_col: F.col("former_link")}
+        write_cells(rows.select(*(before.get(c, F.col(c)).alias(c) for c in pop.table(k.name).columns)), f"{out}/{k.name}", ("district", "year"))
+        parts.append(rows.select(F.lit(k.name).alias("kind"), "district", "year", "row_pos", "source_district", "former_id", "former_link"))
+    return _union(parts)
+
+
 # Writers and publishing ------------------------------------------------------------------
 
 

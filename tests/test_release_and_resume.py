@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from districtflow.operators.crosswalk import constituents
 from districtflow.operators.rekey import CodeMap, id_map, id_ranges, traced
+from districtflow.operators.restore import former_ids, restored
 from districtflow.operators.tasks import latest_by
 from districtflow.plans import harmonise, resume
 from districtflow.plans.publish import publish_country_year, refresh_published
 from districtflow.plans.release import release_population
-from districtflow.sources.kinds import HOUSEHOLD_PROJECTION, KINDS, PERSON_PROJECTION
+from districtflow.sources.kinds import ASSIGNED, HOUSEHOLD_PROJECTION, KINDS, PERSON_PROJECTION
 from districtflow.sources.tables import Lookups, Population, read_lookups, read_population, read_table
 from districtflow.streaming import monitor
 
@@ -138,6 +139,20 @@ def test_ids_are_traced_back_through_their_ranges(spark, few):
         assert {(r.year, r.id): rows[r.source_district, r.year][r.position] for r in found.collect() if r.old_id is None} == later
 
 
+def test_merged_rows_get_their_former_districts_and_ids_back(spark, few):
+    pop, lookups, *_ = few
+    cmap = CodeMap.build(lookups.source_districts, lookups.target_districts, lookups.boundary_changes)
+    merged, former = harmonise.merged_tables(pop, cmap, kinds=ASSIGNED), former_ids(pop, cmap, ASSIGNED[0].years)
+    for kind in ASSIGNED:
+        got = restored(merged[kind.name].drop("source_district", "source_row_pos"), kind, former).collect()
+        sources = {(r.year, r.row_pos): (r.source_district, r.source_row_pos) for r in merged[kind.name].collect()}
+        old = {(r.district, r.year, r.row_pos): (r[kind.id_col], r[kind.link_col]) for r in pop.table(kind.name).collect()}
+        assert len(got) == len(sources) > 0
+        for r in got:
+            district, row_pos = sources[r.year, r.row_pos]
+            assert (r.source_district, r.former_id, r.former_link) == (district, *old[district, r.year, row_pos])
+
+
 def test_readiness_follows_the_log_in_any_order_and_after_a_restart(spark, data_root, tmp_path):
     folder = f"{data_root}/sf0.001"
     log, lk = read_table(spark, folder, "task_states"), read_lookups(spark, folder)

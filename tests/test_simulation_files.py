@@ -3,6 +3,8 @@
 import pytest
 
 from districtflow.errors import RepeatedCellError
+from districtflow.operators.rekey import CodeMap
+from districtflow.operators.validate import column_sets
 from districtflow.sinks.population import export_flat_files
 from districtflow.sources.kinds import KINDS
 from districtflow.sources.manifest import list_tree
@@ -53,6 +55,16 @@ def test_folder_check_names_missing_and_additional_columns(spark, folder):
     }
 
 
+def test_files_of_a_merger_must_have_the_same_columns(spark):
+    headers = spark.createDataFrame(
+        [("person_assignment", d, 2012, False, h) for d, h in (("A", ["pid", "area"]), ("B", ["pid"]), ("C", ["x"]))],
+        "kind string, district string, year int, copy boolean, header array<string>",
+    )
+    cmap = CodeMap.of(spark.createDataFrame([("N", 0, "A"), ("N", 1, "B")], "new_code string, ord int, old_code string"))
+    got = {(r.source_district, tuple(r.missing_columns), r.ok) for r in column_sets(headers, cmap).collect()}
+    assert got == {("A", (), True), ("B", ("area",), False)}
+
+
 def test_exported_files_read_back_to_the_same_rows(spark, data_root, tmp_path):
     pop = read_population(spark, f"{data_root}/odd")
     cells = "district < 'E06000450' AND year IN (2012, 2013)"
