@@ -1,22 +1,27 @@
 """Log probabilities of documents under a log-bilinear language model.
 
-Words are counted over all training documents. The most frequent ones are classes
-of their own, all others share one class. A log-bilinear model predicts each
-token's class from the two before it; within the shared class a word has its
-discounted relative frequency, and what the discount frees goes to unknown words.
-
-The class model is trained by noise-contrastive estimation. Every task trains a
-copy on its own documents, starting from the same values, and the copies' average,
-weighted by tokens, is the model. So all documents count, and only the parameters,
-whose number is fixed, reach the driver.
+Words are counted over all training documents, and their last bytes put them into
+classes. From the tokens before it the model predicts a token's class and, within
+the class, the word, both by matrix products. The most frequent words are told apart
+there, more of them the larger the vocabulary is. A class's other words are predicted
+together and share their probability by discounted frequency; what the discount frees
+goes to unknown words, which count as one word in each class. As context, too, each word
+has its own vector or its class's, so the order of all words matters.
+
+The model is trained by noise-contrastive estimation. A hash of their keys deals the
+documents to rounds, and in each round to groups. Every group trains a copy that starts
+from the mean of the round before. So every document counts, storage doesn't change
+the result, and only the means of the parameters reach the driver.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import repeat
+from math import isqrt
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +38,17 @@ FREQUENT_WORDS = 200_000
 # Distinct words that a task counts before it passes them on.
 COUNTED_AT_ONCE = 400_000
 
-SHARED, START = 0, 1  # classes of all rarer words, and of what precedes a text
-CLASSES = 128
+# Words with vectors of their own, for each word of the square root of the vocabulary.
+OWN_PER_ROOT = 8
+ENDING = 3  # the last bytes of a word that decide its class
 DIMENSIONS = 16
-NOISE = 32
-STEP_CASES = 256
+CONTEXT = 3  # tokens before a token that predict it
+CLASS_NOISE = 32
+STEP_TOKENS = 8_192
+LEARNT_AT_ONCE = 16 * STEP_TOKENS
+ROUNDS = 4
+# A group has about so many tokens for each word with its own vectors.
+TOKENS_PER_WORD = 500
 
 
 def words_of(text: bytes | None) -> list[bytes]:
@@ -73,121 +84,211 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select(text).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def class_number(word: Column | str, classes: int) -> Column:
+    """The class of a word, as :meth:`Vocabulary.class_of` gives it."""
+    word = F.col(word) if isinstance(word, str) else word
+    return (F.crc32(F.substring(word.cast("binary"), -ENDING, ENDING)) % classes).cast("int")
+
+
+class Vocabulary:
+    """The frequent words, and the numbers under which the model predicts words.
+
+    ``top`` are the frequent words with their counts, the first ``own`` of which have
+    numbers of their own. ``totals`` gives each class's tokens and distinct words. The
+    numbers of a class are consecutive; its last one stands for all its other words.
+    """
+
+    def __init__(self, top: list[tuple[str, int]], own: int, classes: int, totals: dict[int, tuple[int, int]], discount: float):
+        self.classes, self.discount = classes, discount
+        words = [w.encode() for w, _ in top]
+        self.index = {w: i for i, w in enumerate(words)}
+        self.counts = np.array([n for _, n in top], dtype=float)
+        class_of = np.array([self.class_of(w) for w in words], dtype=np.int64)
+        order = np.argsort(class_of[:own], kind="stable")
+        sizes = np.bincount(class_of[:own], minlength=classes) + 1
+        self.first = np.concatenate([[0], np.cumsum(sizes)])
+        self.others = self.first[1:] - 1
+        self.class_at = np.repeat(np.arange(classes), sizes)
+        self.number = self.others[class_of]
+        self.number[order] = np.arange(own) + class_of[order]
+
+        tokens, distinct = np.array([totals.get(c, (0, 0)) for c in range(classes)], dtype=float).T
+        self.other_tokens = tokens - np.bincount(class_of[:own], self.counts[:own], classes)
+        self.other_words = distinct - (sizes - 1)
+        self.frequency = np.empty(self.first[-1])
+        self.frequency[self.others] = self.other_tokens + 1
+        self.frequency[self.number[:own]] = self.counts[:own]
+        # log10 of a frequent word's share among the words of its number.
+        self.share = np.zeros(len(words))
+        self.share[own:] = np.log10((self.counts[own:] - discount) / self.other_tokens[class_of[own:]])
+
+    def class_of(self, word: bytes) -> int:
+        return crc32(word[-ENDING:]) % self.classes
+
+    def numbers(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's number, and its place among the frequent words or -1."""
+        place = np.fromiter(map(self.index.get, tokens, repeat(-1)), np.int64, len(tokens))
+        missing = np.flatnonzero(place < 0)
+        number = np.append(self.number, 0)[place]
+        number[missing] = self.others[[self.class_of(tokens[i]) for i in missing.tolist()]]
+        return number, place
+
+    def other_share(self, word: str, count: str) -> Column:
+        """``share`` of a word that isn't frequent, from its count; a null count marks an unknown word."""
+        some = np.maximum(self.other_tokens, 1)
+        unknown = np.where(self.other_tokens > 0, self.discount * self.other_words / some, 1.0)
+        own = class_number(word, self.classes)
+        known = F.log10(F.col(count) - self.discount) - F.get(F.lit(np.log10(some).tolist()), own)
+        return F.when(F.col(count).isNull(), F.get(F.lit(np.log10(unknown).tolist()), own)).otherwise(known)
+
+
 @dataclass
-class ClassModel:
-    """Scores a class by ``(R[c1] * A[0] + R[c2] * A[1]) @ Q[class] + b[class]``; c1 comes right before it."""
+class Parameters:
+    """A token's vector is the sum of ``context[c] * position[i]`` over the tokens ``c`` before it.
+
+    Its product with ``class_target`` and ``target``, and the biases, score classes, and words in a class.
+    """
 
     context: np.ndarray
     position: np.ndarray
+    class_target: np.ndarray
+    class_bias: np.ndarray
     target: np.ndarray
     bias: np.ndarray
 
     @classmethod
-    def initial(cls, frequency: np.ndarray) -> ClassModel:
-        """Knows the classes' frequencies and nothing of their order."""
-        draw = np.random.default_rng(0)
-        size = (len(frequency), DIMENSIONS)
-        return cls(
-            draw.normal(0, 0.3, size), np.ones((2, DIMENSIONS)), draw.normal(0, 0.03, size), np.log(frequency)
+    def initial(cls, words: Vocabulary) -> Parameters:
+        """Knows how frequent classes and words are, and nothing of their order."""
+        size, by_class = len(words.frequency), np.add.reduceat(words.frequency, words.first[:-1])
+        parts = (
+            np.random.default_rng(0).normal(0, 0.1, (size + 1, DIMENSIONS)),  # the last one precedes a text
+            np.ones((CONTEXT, DIMENSIONS)),
+            np.zeros((words.classes, DIMENSIONS)),
+            np.log(by_class / by_class.sum()),
+            np.zeros((size, DIMENSIONS)),
+            np.log(words.frequency / by_class[words.class_at]),
         )
+        return cls(*(p.astype(np.float32) for p in parts))
 
     def parts(self) -> list[np.ndarray]:
-        return [self.context, self.position, self.target, self.bias]
+        return [getattr(self, f.name) for f in fields(self)]
 
     def flat(self) -> np.ndarray:
         return np.concatenate([p.ravel() for p in self.parts()])
 
-    def filled(self, values: np.ndarray) -> ClassModel:
+    def filled(self, values: np.ndarray) -> Parameters:
+        """Parameters of the same shapes with copies of ``values``."""
         ends = np.cumsum([p.size for p in self.parts()])[:-1]
-        return ClassModel(*(v.reshape(p.shape) for v, p in zip(np.split(values, ends), self.parts(), strict=True)))
-
-    def log10(self, before: np.ndarray, earlier: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """Normalised log10 probability of each class after its context.
-
-        All distinct contexts are scored in one matrix product.
-        """
-        size = len(self.bias)
-        context = before * size + earlier
-        present = np.zeros(size * size, dtype=bool)
-        present[context] = True
-        distinct = np.flatnonzero(present)
-        row = np.cumsum(present) - 1
-        hidden = self.context[distinct // size] * self.position[0] + self.context[distinct % size] * self.position[1]
-        scores = hidden @ self.target.T + self.bias
-        scores[:, START] = -np.inf  # nothing is followed by a start
-        scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return scores[row[context], classes] / np.log(10)
+        parts = zip(np.split(values.astype(np.float32), ends), self.parts(), strict=True)
+        return Parameters(*(v.reshape(p.shape).copy() for v, p in parts))
+
+    def hidden(self, before: np.ndarray) -> np.ndarray:
+        total = self.context[before[0]] * self.position[0]
+        for numbers, weight in zip(before[1:], self.position[1:], strict=True):
+            total += self.context[numbers] * weight
+        return total
+
+
+def log10_probability(model: Parameters, words: Vocabulary, before: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Normalised log10 probability of each number after its context."""
+    hidden, own = model.hidden(before), words.class_at[numbers]
+    found = np.zeros(len(numbers))
+
+    def add(rows: np.ndarray, target: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> None:
+        for i in range(0, len(rows), 512):  # so that the scores stay in the processor's cache
+            part = rows[i : i + 512]
+            scores = hidden[part] @ target.T
+            scores += bias
+            scores -= scores.max(axis=1, keepdims=True)
+            value = scores[np.arange(len(part)), chosen[i : i + 512]]
+            found[part] += value - np.log(np.exp(scores, out=scores).sum(axis=1))
+
+    add(np.arange(len(numbers)), model.class_target, model.class_bias, own)
+    order = np.argsort(own, kind="stable")
+    ends = np.searchsorted(own[order], np.arange(words.classes + 1))
+    for c in np.flatnonzero(np.diff(ends)):
+        rows, members = order[ends[c] : ends[c + 1]], slice(words.first[c], words.first[c + 1])
+        add(rows, model.target[members], model.bias[members], numbers[rows] - words.first[c])
+    return found / np.log(10)
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows`` and the sum of each one's ``values``."""
+    order = np.argsort(rows, kind="stable")
+    ordered = rows[order]
+    starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+    return ordered[starts], np.add.reduceat(values[order], starts)
 
 
 class NoiseContrastive:
-    """Trains a copy of a model to tell tokens from noise drawn by frequency."""
-
-    def __init__(self, model: ClassModel, frequency: np.ndarray, rate: float = 0.05) -> None:
-        self.model = model.filled(model.flat().copy())
-        self.frequency = frequency
-        self.noise_score = np.log(NOISE * frequency)
-        self.rate = rate
-        self.squares = [np.full(p.shape, 1e-6) for p in model.parts()]
-        self.draw = np.random.default_rng(1)
-        self.tokens = 0
-
-    def learn(self, before: np.ndarray, earlier: np.ndarray, classes: np.ndarray) -> None:
-        """Learn from many tokens: each distinct context and class once, weighted by its count.
-
-        A step takes ``STEP_CASES`` of them, and its share of the few that make up
-        more than a thousandth of all tokens each.
-        """
-        size = len(self.frequency)
-        cases, count = np.unique((before * size + earlier) * size + classes, return_counts=True)
-        often = count > len(classes) / 1000
-        rare = self.draw.permutation(np.flatnonzero(~often))
-        steps = max(1, len(rare) // STEP_CASES)
-        for part in np.array_split(rare, steps):
-            case = np.concatenate([cases[often], cases[part]])
-            weight = np.concatenate([count[often] / steps, count[part]])
-            self._step(case // size**2, case // size % size, case % size, weight)
-        self.tokens += len(classes)
-
-    def _step(self, before: np.ndarray, earlier: np.ndarray, classes: np.ndarray, weight: np.ndarray) -> None:
-        m, size = self.model, len(self.frequency)
-        weight /= weight.sum()
-        noise = self.draw.choice(size, NOISE, p=self.frequency)
-        near, far = m.context[before], m.context[earlier]
-        hidden = near * m.position[0] + far * m.position[1]
-        own = (hidden * m.target[classes]).sum(axis=1) + m.bias[classes] - self.noise_score[classes]
-        other = hidden @ m.target[noise].T + m.bias[noise] - self.noise_score[noise]
-        missed = weight / (1 + np.exp(np.clip(own, -50, 50)))
-        taken = weight[:, None] / (1 + np.exp(-np.clip(other, -50, 50)))
-
-        back = missed[:, None] * m.target[classes] - taken @ m.target[noise]
-        context, target = np.zeros_like(m.context), np.zeros_like(m.target)
-        np.add.at(context, before, back * m.position[0])
-        np.add.at(context, earlier, back * m.position[1])
-        np.add.at(target, classes, missed[:, None] * hidden)
-        np.subtract.at(target, noise, taken.T @ hidden)
-        slopes = [
-            context,
-            np.stack([(back * near).sum(axis=0), (back * far).sum(axis=0)]),
-            target,
-            np.bincount(classes, missed, size) - np.bincount(noise, taken.sum(axis=0), size),
-        ]
-        for part, slope, squares in zip(m.parts(), slopes, self.squares, strict=True):
-            squares += slope * slope
-            part += self.rate * slope / np.sqrt(squares)
-
-
-def _contexts(classes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The classes one and two places before each token of its text; ``ends`` are the texts' end positions."""
-    starts = np.concatenate([[0], ends[:-1]])
-    before, earlier = np.empty_like(classes), np.empty_like(classes)
-    before[1:], earlier[2:] = classes[:-1], classes[:-2]
-    before[starts] = START
-    earlier[:2] = START
-    earlier[starts] = START
-    second = starts + 1
-    earlier[second[second < ends]] = START
-    return before, earlier
+    """Trains a copy of a model to tell classes and words from noise drawn by frequency.
+
+    ``squares`` are the summed squares of each parameter's slopes; steps shrink with their root.
+    """
+
+    def __init__(self, model: Parameters, squares: Parameters, words: Vocabulary, seed: int = 0, rate: float = 0.05) -> None:
+        self.model, self.squares = model.filled(model.flat()), squares.filled(squares.flat())
+        self.words, self.rate, self.draw = words, rate, np.random.default_rng(seed)
+        self.until = np.cumsum(words.frequency)
+        self.by_class = np.add.reduceat(words.frequency, words.first[:-1])
+        self.chance = self.by_class / self.by_class.sum()
+        self.class_noise = np.log(CLASS_NOISE * self.chance).astype(np.float32)
+        self.word_noise = np.log(words.frequency / self.by_class[words.class_at]).astype(np.float32)
+
+    def learn(self, before: np.ndarray, numbers: np.ndarray) -> None:
+        for part in np.array_split(np.arange(len(numbers)), len(numbers) // STEP_TOKENS + 1):
+            if len(part):
+                self._step(before[:, part], numbers[part])
+
+    def _step(self, before: np.ndarray, numbers: np.ndarray) -> None:
+        m, words = self.model, self.words
+        hidden, own = m.hidden(before), words.class_at[numbers]
+
+        def missed(score: np.ndarray) -> np.ndarray:
+            return 1 / (1 + np.exp(np.clip(score, -30, 30)))
+
+        noise = self.draw.choice(words.classes, CLASS_NOISE, p=self.chance)
+        up = missed((hidden * m.class_target[own]).sum(axis=1) + m.class_bias[own] - self.class_noise[own])
+        down = missed(self.class_noise[noise] - hidden @ m.class_target[noise].T - m.class_bias[noise])
+        back = up[:, None] * m.class_target[own] - down @ m.class_target[noise]
+        class_target = np.zeros_like(m.class_target)
+        rows, sums = _summed(own, up[:, None] * hidden)
+        class_target[rows] = sums
+        np.subtract.at(class_target, noise, down.T @ hidden)
+        class_bias = np.bincount(own, up, words.classes) - np.bincount(noise, down.sum(axis=0), words.classes)
+
+        # For each token one word of its class, drawn by frequency.
+        start = self.until[words.others[own]] - self.by_class[own]
+        other = np.searchsorted(self.until, start + self.draw.random(len(own)) * self.by_class[own], side="right")
+        other = np.clip(other, words.first[own], words.others[own])
+        up = missed((hidden * m.target[numbers]).sum(axis=1) + m.bias[numbers] - self.word_noise[numbers])
+        down = -missed(self.word_noise[other] - (hidden * m.target[other]).sum(axis=1) - m.bias[other])
+        back += up[:, None] * m.target[numbers] + down[:, None] * m.target[other]
+        both, slope = np.concatenate([numbers, other]), np.concatenate([up, down])
+        target = _summed(both, slope[:, None] * np.concatenate([hidden, hidden]))
+        bias = np.bincount(both, slope, len(m.bias))
+
+        position = np.stack([(m.context[c] * back).sum(axis=0) for c in before])
+        context = _summed(before.ravel(), np.concatenate([back * p for p in m.position]))
+        every = slice(None)
+        slopes = [context, (every, position), (every, class_target), (every, class_bias), target, (every, bias)]
+        for part, squares, (rows, values) in zip(m.parts(), self.squares.parts(), slopes, strict=True):
+            squares[rows] += values * values
+            part[rows] += self.rate * values / np.sqrt(squares[rows])
+
+
+def _contexts(numbers: np.ndarray, ends: np.ndarray, start: int) -> np.ndarray:
+    """The numbers one, two and more places before each token; ``start`` stands for what precedes its text.
+
+    ``ends`` are the texts' end positions.
+    """
+    lengths = np.diff(ends, prepend=0)
+    place = np.arange(len(numbers)) - np.repeat(ends - lengths, lengths)
+    before = np.full((CONTEXT, len(numbers)), start)
+    for back, row in enumerate(before, start=1):
+        inside = np.flatnonzero(place >= back)
+        row[inside] = numbers[inside - back]
+    return before
 
 
 def _tokens(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
@@ -201,7 +302,7 @@ def _tokens(texts: list[bytes | None]) -> tuple[list[bytes], np.ndarray]:
     return tokens, np.array(ends)
 
 
-def _portions(batch: pa.RecordBatch, column: int, most: int = 4_000_000) -> Iterator[tuple[int, list[bytes | None]]]:
+def _portions(batch: pa.RecordBatch, column: int, most: int = 2_000_000) -> Iterator[tuple[int, list[bytes | None]]]:
     """Runs of texts with about ``most`` bytes at most, each with the number of its first row."""
     texts: list[bytes | None] = []
     size, first = 0, 0
@@ -216,47 +317,83 @@ def _portions(batch: pa.RecordBatch, column: int, most: int = 4_000_000) -> Iter
         yield first, texts
 
 
-def train_classes(docs: DataFrame, words: list[str], frequency: np.ndarray, text: str = "text") -> ClassModel:
-    """Train on all texts of ``docs``; ``words`` are those of classes 2 and up."""
-    start = ClassModel.initial(frequency)
-    class_of = {w.encode(): i for i, w in enumerate(words, start=2)}
+def train(docs: DataFrame, words: Vocabulary, text: str = "text") -> Parameters:
+    """Train on all texts of ``docs``, each once."""
+    model = Parameters.initial(words)
+    squares = model.filled(np.full(len(model.flat()), 1e-4))
+    size = len(words.frequency)
+    groups = int(words.frequency.sum() // (ROUNDS * TOKENS_PER_WORD * size)) + 1
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS * groups))
+    dealt = docs.select((part % ROUNDS).alias("round"), F.floor(part / ROUNDS).cast("int").alias("group"), "doc_id", text)
 
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = NoiseContrastive(start, frequency)
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in _portions(batch, 0):
+            for first, texts in _portions(batch, 2):
                 tokens, ends = _tokens(texts)
-                classes = np.fromiter(map(class_of.get, tokens, repeat(SHARED)), np.int64, len(tokens))
-                before, earlier = _contexts(classes, ends)
-                trainer.learn(before, earlier, classes)
-        if trainer.tokens:
-            values = trainer.model.flat()
-            yield pa.RecordBatch.from_pydict(
-                {"i": np.arange(len(values)), "value": values * trainer.tokens, "n": np.full(len(values), trainer.tokens)}
-            )
-
-    means = (
-        docs.select(text)
-        .mapInArrow(train, "i long, value double, n long")
-        .groupBy("i")
-        .agg((F.sum("value") / F.sum("n")).alias("value"))
-        .collect()
-    )
-    return start.filled(np.array([r["value"] for r in sorted(means)])) if means else start
+                numbers = np.split(words.numbers(tokens)[0].astype(np.int32), ends[:-1])
+                own = batch.slice(first, len(texts))
+                yield pa.RecordBatch.from_arrays(
+                    [own.column(0), own.column(1), pa.array([n.tobytes() for n in numbers], pa.binary())],
+                    ["group", "doc_id", "numbers"],
+                )
 
+    for turn in range(ROUNDS):
+        start, start_squares = model, squares
+
+        def learnt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            trainer, group = None, None
+            waiting: list[np.ndarray] = []
+
+            def learn() -> None:
+                ends = np.cumsum([len(n) for n in waiting])
+                numbers = np.concatenate(waiting).astype(np.int64)
+                trainer.learn(_contexts(numbers, ends, size), numbers)
+                waiting.clear()
+
+            def result() -> pa.RecordBatch:
+                learn()
+                squares = trainer.squares.flat().astype(float)
+                weight = squares - start_squares.flat() + 1e-9
+                columns = [np.arange(len(weight)), trainer.model.flat() * weight, squares * weight, weight]
+                return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "value", "square", "weight"])
+
+            tokens = 0
+            for batch in batches:
+                for own, numbers in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                    if own != group:
+                        if trainer:
+                            yield result()
+                        trainer, group, tokens = NoiseContrastive(start, start_squares, words, seed=own), own, 0
+                    waiting.append(np.frombuffer(numbers.as_buffer(), np.int32))
+                    tokens += len(waiting[-1])
+                    if tokens >= LEARNT_AT_ONCE:
+                        learn()
+                        tokens = 0
+            if trainer:
+                yield result()
+
+        # A group counts towards a parameter as much as its documents had to say on it.
+        means = (
+            dealt.where(F.col("round") == turn)
+            .drop("round")
+            .mapInArrow(numbered, "group int, doc_id long, numbers binary")
+            .repartitionById(groups, "group")
+            .sortWithinPartitions("group", "doc_id", "numbers")
+            .select("group", "numbers")
+            .mapInArrow(learnt, "i long, value double, square double, weight double")
+            .groupBy("i")
+            .agg((F.sum("value") / F.sum("weight")).alias("value"), (F.sum("square") / F.sum("weight")).alias("square"))
+            .toArrow()
+            .sort_by("i")
+        )
+        if means.num_rows:
+            model, squares = (start.filled(means.column(c).to_numpy()) for c in ("value", "square"))
+    return model
 
-def _score_frequent(
-    docs: DataFrame, words: list[str], counts: np.ndarray, classes: int, within: np.ndarray, model: ClassModel
-) -> DataFrame:
-    """Per document what the frequent words contribute, and its ``rest`` of other words with their counts.
 
-    ``within`` is each frequent word's log10 probability within its class.
-    """
-    number_of = {w.encode(): i for i, w in enumerate(words)}
-    class_of = np.full(len(words) + 1, SHARED)
-    class_of[:classes] = np.arange(2, 2 + classes)
-    counted = np.append(np.log10(counts + 1.0), 0.0)
-    within = np.append(within, 0.0)
+def _score_frequent(docs: DataFrame, words: Vocabulary, model: Parameters) -> DataFrame:
+    """Per document what the model says, and its ``rest`` of words that aren't frequent with their counts."""
+    counted, share = np.append(np.log10(words.counts + 1), 0.0), np.append(words.share, 0.0)
     schema = "doc_id long, n_tokens long, n_known long, base double, score double, rest map<string,int>"
     arrow = pa.schema(
         {
@@ -269,21 +406,20 @@ def _score_frequent(
         for batch in batches:
             for first, texts in _portions(batch, 1):
                 tokens, ends = _tokens(texts)
-                number = np.fromiter(map(number_of.get, tokens, repeat(-1)), np.int64, len(tokens))
-                own = class_of[number]
-                before, earlier = _contexts(own, ends)
+                number, place = words.numbers(tokens)
+                found = log10_probability(model, words, _contexts(number, ends, len(words.frequency)), number)
                 starts = np.concatenate([[0], ends[:-1]])
                 rest: list[Counter[str]] = [Counter() for _ in texts]
-                missing = np.flatnonzero(number < 0)
+                missing = np.flatnonzero(place < 0)
                 for i, text in zip(missing.tolist(), np.searchsorted(ends, missing, side="right").tolist(), strict=True):
                     rest[text][tokens[i].decode()] += 1
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(first, len(texts)).cast(pa.int64()),
                         pa.array(ends - starts),
-                        pa.array(np.add.reduceat((number >= 0).astype(np.int64), starts)),
-                        pa.array(np.add.reduceat(counted[number], starts)),
-                        pa.array(np.add.reduceat(model.log10(before, earlier, own) + within[number], starts)),
+                        pa.array(np.add.reduceat((place >= 0).astype(np.int64), starts)),
+                        pa.array(np.add.reduceat(counted[place], starts)),
+                        pa.array(np.add.reduceat(found + share[place], starts)),
                         pa.array([list(r.items()) for r in rest], arrow.field("rest").type),
                     ],
                     schema=arrow,
@@ -309,6 +445,17 @@ def frequent_words(counts: DataFrame) -> list[tuple[str, int]]:
     return sorted(((r["word"], r["n"]) for r in rows), key=lambda r: (r[0] != END, -r[1], r[0]))
 
 
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """The vocabulary of a table ``(word, n)``; a row for each class and the frequent words reach the driver."""
+    top = frequent_words(counts)
+    distinct, once, twice = counts.agg(F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
+    own = min(len(top), OWN_PER_ROOT * isqrt(distinct))
+    classes = isqrt(own) + 1
+    totals = counts.groupBy(class_number("word", classes).alias("class")).agg(F.sum("n"), F.count("n")).collect()
+    discount = (once + 1) / (once + 2 * twice + 2)
+    return Vocabulary(top, own, classes, {c: (tokens, words) for c, tokens, words in totals}, discount)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row per document with its log10 probability, next to that of smoothed word frequencies.
 
@@ -319,26 +466,11 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     training = docs.where(~held_out("doc_id"))
     counts = stored(count_words(training))
-    top = frequent_words(counts)
-    words, frequent = [w for w, _ in top], np.array([n for _, n in top], dtype=float)
-    own = min(len(words), CLASSES - 2)
-    total, distinct, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("n"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
-    ).first()
-
-    shared, shared_distinct = total - frequent[:own].sum(), distinct - own
-    discount = (once + 1) / (once + 2 * twice + 2)
-    within = np.zeros(len(words))
-    within[own:] = np.log10((frequent[own:] - discount) / max(shared, 1))
-    unknown = float(np.log10(discount * shared_distinct / shared)) if shared else 0.0
-
-    frequency = np.concatenate([[shared + 1, 1], frequent[:own] + 1])
-    frequency /= frequency.sum()
-    model = train_classes(training, words[:own], frequency)
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    words = vocabulary(counts)
+    model = train(training, words)
 
-    rows = stored(
-        _score_frequent(docs, words, frequent, own, within, model).withColumn("row", F.monotonically_increasing_id())
-    )
+    rows = stored(_score_frequent(docs, words, model).withColumn("row", F.monotonically_increasing_id()))
     n, times = F.col("n"), F.col("times")
     rest = (
         rows.select("row", F.explode("rest").alias("word", "times"))
@@ -347,9 +479,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(n.isNotNull(), times).otherwise(0)).alias("known"),
             F.sum(times * F.log10(F.coalesce(n, F.lit(0)) + 1)).alias("rest_base"),
-            F.sum(times * F.when(n.isNull(), unknown).otherwise(F.log10((n - discount) / max(shared, 1)))).alias(
-                "rest_score"
-            ),
+            F.sum(times * words.other_share("word", "n")).alias("rest_score"),
         )
     )
     zero = F.lit(0)

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import zlib
 from collections import Counter
 
@@ -62,15 +63,88 @@ def test_without_training_documents_scores_are_finite(spark):
     assert (row.n_tokens, row.n_known, row.train_tokens) == (3, 0, 0) and math.isfinite(row.score)
 
 
-def test_class_probabilities_add_up_and_follow_the_order():
-    classes = np.array([2, 3, 4] * 4000)
-    frequency = (np.bincount(classes, minlength=6) + 1.0) / (len(classes) + 6)
-    trainer = lm.NoiseContrastive(lm.ClassModel.initial(frequency), frequency)
-    before, earlier = lm._contexts(classes, np.array([len(classes)]))
-    for _ in range(200):
-        trainer.learn(before, earlier, classes)
-    model = trainer.model
-    every = np.arange(6)
-    after_two = 10 ** model.log10(np.full(6, 2), np.full(6, 4), every)
-    assert abs(after_two.sum() - 1) < 1e-9
-    assert after_two[3] > 0.9 and 10 ** model.log10(before, earlier, classes).mean() > 0.9
+def slow_log10(model, words, earlier, token):
+    """The model's formula for one token, by loops; ``earlier`` are the text's tokens before it, the last one first."""
+    start = len(words.frequency)
+
+    def number(word):
+        place = words.index.get(word.encode())
+        return words.others[words.class_of(word.encode())] if place is None else words.number[place]
+
+    before = [number(w) for w in earlier[: lm.CONTEXT]]
+    before += [start] * (lm.CONTEXT - len(before))
+    hidden = [
+        sum(float(model.context[c][d]) * float(model.position[i][d]) for i, c in enumerate(before))
+        for d in range(lm.DIMENSIONS)
+    ]
+
+    def chance(target, bias, chosen, among):
+        score = {k: math.exp(float(bias[k]) + sum(h * float(q) for h, q in zip(hidden, target[k], strict=True))) for k in among}
+        return score[chosen] / sum(score.values())
+
+    own = words.class_of(token.encode())
+    members = range(words.first[own], words.first[own + 1])
+    return math.log10(
+        chance(model.class_target, model.class_bias, own, range(words.classes)) * chance(model.target, model.bias, number(token), members)
+    )
+
+
+def test_scores_equal_a_slow_computation_and_probabilities_add_up(spark, monkeypatch):
+    monkeypatch.setattr(lm, "FREQUENT_WORDS", 12)  # so that there are joined words, and classes with other words
+    monkeypatch.setattr(lm, "OWN_PER_ROOT", 1)
+    draw = random.Random(2)
+    common = ["a", "bé", "ccc", "dddd", "e", "f"]
+    texts = [" ".join(draw.choice([*common * 6, *(f"w{n}" for n in range(40))]) for _ in range(draw.randint(0, 30))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    training = docs.where(~lm.held_out("doc_id"))
+    counts = lm.count_words(training)
+    count = {r.word: r.n for r in counts.collect()}
+    words = lm.vocabulary(counts)
+    assert 0 < (words.number[:, None] == words.others).any(axis=1).sum() and len(words.index) < len(count)
+    model = lm.train(training, words)
+
+    own = {w for w, i in words.index.items() if words.number[i] not in words.others}
+    others = {}
+    for w, n in count.items():
+        if w.encode() not in own:
+            others.setdefault(words.class_of(w.encode()), {})[w] = n
+
+    def share(word):
+        if word.encode() in own:
+            return 1
+        same = others.get(words.class_of(word.encode()), {})
+        if not same:
+            return 1
+        return (same[word] - words.discount if word in same else words.discount * len(same)) / sum(same.values())
+
+    def slow(earlier, token):
+        return slow_log10(model, words, earlier, token) + math.log10(share(token))
+
+    got = {r.doc_id: r.score for r in lm.score_documents(docs).collect()}
+    for key, text in enumerate(texts):
+        tokens = [*plain_words(text), lm.END]
+        want = sum(slow(tokens[:i][::-1], t) for i, t in enumerate(tokens))
+        assert math.isclose(got[key], want, rel_tol=1e-4)
+
+    unknown = {}  # one word that no text has for each class
+    for n in range(1000):
+        unknown.setdefault(words.class_of(f"?{n}".encode()), f"?{n}")
+    assert len(unknown) == words.classes
+    for earlier in ([], ["w3"], ["a", "bé", "?"]):
+        assert math.isclose(sum(10 ** slow(earlier, w) for w in [*count, *unknown.values()]), 1, rel_tol=1e-4)
+
+    again = {r.doc_id: r.score for r in lm.score_documents(docs.repartition(9)).collect()}
+    assert all(math.isclose(got[k], again[k], rel_tol=1e-6) for k in got)
+
+
+def test_order_is_learnt():
+    top = [(w, 4000) for w in ("one", "two", "three", "four")]
+    words = lm.Vocabulary(top, 4, 1, {0: (16_000, 4)}, 0.5)
+    start = lm.Parameters.initial(words)
+    trainer = lm.NoiseContrastive(start, start.filled(np.full(len(start.flat()), 1e-4)), words)
+    numbers = np.tile(words.number, 4000)
+    before = lm._contexts(numbers, np.array([len(numbers)]), len(words.frequency))
+    for _ in range(150):
+        trainer.learn(before, numbers)
+    assert (10 ** lm.log10_probability(trainer.model, words, before, numbers)).mean() > 0.9
+    assert (10 ** lm.log10_probability(start, words, before, numbers)).mean() < 0.5
