@@ -39,12 +39,19 @@ class Notice:
 NEAR = 8
 
 
+SPDX = "spdx license identifier"
+
+
+def spdx_line(label: str, identifier: str) -> Notice:
+    """The SPDX line of a licence, which may stand there as one of several."""
+    return Notice(label, f"{SPDX} {identifier}", SPDX, identifier)
+
+
 def gnu_notices(label: str, name: str, number: str, identifier: str) -> tuple[Notice, Notice]:
     """The published file header of a GNU licence, and its SPDX line."""
     key = f"gnu {name} public license as published by the free software foundation"
     header = f"{key} either version {number} of the license or at your option any later version"
-    line = "spdx license identifier"
-    return Notice(label, header, key, f"version {number}"), Notice(label, f"{line} {identifier}", line, identifier)
+    return Notice(label, header, key, f"version {number}"), spdx_line(label, identifier)
 
 
 # Statements that must stand exactly as they are; their places are counted.
@@ -113,6 +120,41 @@ NOTICES = (
         "this is free and unencumbered software released into the public domain",
         "free and unencumbered software released into the public domain",
     ),
+    Notice("gpl-2", "gplv2", "gplv2"),
+    Notice("gpl-3", "gplv3", "gplv3"),
+    Notice("lgpl-3", "lgplv3", "lgplv3"),
+    Notice("agpl-3", "agplv3", "agplv3"),
+    Notice(
+        "bsd-3",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission",
+        "may be used to endorse or promote products derived from this software",
+    ),
+    Notice("mpl-2", "mozilla public license version 2 0", "mozilla public license version 2"),
+    Notice("cc-by", "creative commons attribution 4 0 international", "creative commons attribution 4 0"),
+    Notice("cc-by-sa", "creative commons attribution sharealike 4 0 international", "creative commons attribution sharealike"),
+    Notice("epl-2", "eclipse public license v 2 0", "eclipse public license v 2"),
+    Notice("epl-2", "eclipse public license version 2 0", "eclipse public license version 2"),
+    Notice("bsl-1", "boost software license version 1 0", "boost software license version 1"),
+    Notice("eupl", "licensed under the eupl", "licensed under the eupl"),
+    Notice("eupl", "european union public licence", "european union public licence"),
+    # "mit" and "isc" are words of other languages, too, so they must follow at once or after "or".
+    Notice("mit", f"{SPDX} mit", f"{SPDX} mit"),
+    spdx_line("mit", "or mit"),
+    Notice("isc", f"{SPDX} isc", f"{SPDX} isc"),
+    spdx_line("isc", "or isc"),
+    spdx_line("apache-2", "apache 2 0"),
+    spdx_line("bsd-2", "bsd 2 clause"),
+    spdx_line("bsd-3", "bsd 3 clause"),
+    spdx_line("mpl-2", "mpl 2 0"),
+    spdx_line("epl-2", "epl 2 0"),
+    spdx_line("bsl-1", "bsl 1 0"),
+    spdx_line("eupl", "eupl 1"),
+    spdx_line("cc-by", "cc by 4 0"),
+    spdx_line("cc-by-sa", "cc by sa 4 0"),
+    spdx_line("cc-by-nc", "cc by nc 4 0"),
+    spdx_line("cc0", "cc0 1 0"),
+    spdx_line("unlicense", "unlicense"),
     Notice("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
 

@@ -57,10 +57,39 @@ def test_file_headers_and_spdx_lines_of_gnu_licences(spark):
         header.format("Affero General", 3): "agpl-3",
         "// SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
         "# SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
-        "# SPDX-License-Identifier: (BSD-3-Clause OR GPL-2.0+)": "gpl-2",
+        "# SPDX-License-Identifier: (BSD-3-Clause OR GPL-2.0+)": "bsd-3,gpl-2",
         "# SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl-2.1",
         "# SPDX-License-Identifier: AGPL-3.0-only": "agpl-3",
         "You should have received a copy of the GNU General Public License along with this program.": "",
     }
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert [r.labels for r in scan_documents(docs).orderBy("doc_id").collect()] == list(texts.values())
+
+
+def test_spdx_lines_and_full_names_of_other_licences(spark):
+    line = "// SPDX-License-Identifier: "
+    texts = {
+        line + "MIT": "mit",
+        line + "Apache-2.0 OR MIT": "apache-2,mit",
+        line + "Apache-2.0\nSchach mit Freunden": "apache-2",
+        line + "BSD-2-Clause": "bsd-2",
+        line + "BSD-3-Clause": "bsd-3",
+        line + "MPL-2.0": "mpl-2",
+        line + "EPL-2.0": "epl-2",
+        line + "BSL-1.0": "bsl-1",
+        line + "EUPL-1.2": "eupl",
+        line + "ISC": "isc",
+        line + "CC0-1.0": "cc0",
+        line + "CC-BY-SA-4.0": "cc-by-sa",
+        line + "Unlicense": "unlicense",
+        "Mozilla Public License Version 2.0": "mpl-2",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa",
+        "This library is GPLv3.": "gpl-3",
+        "Eclipse Public License - v 2.0": "epl-2",
+        "Boost Software License - Version 1.0 - August 17th, 2003": "bsl-1",
+        "Licensed under the EUPL": "eupl",
+        "We sang with the public of the European Union, mit Apache 2.0": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.labels for r in scan_documents(docs).orderBy("doc_id").collect()] == list(texts.values())
