@@ -47,6 +47,9 @@ CLASS_NOISE = 32
 STEP_TOKENS = 8_192
 LEARNT_AT_ONCE = 16 * STEP_TOKENS
 ROUNDS = 4
+# Up to so many multiplications a matrix product stays in its own thread. Tasks share
+# the cores already, and further threads would only wait for each other.
+ONE_THREAD = 262_144
 # A group has about so many tokens for each word with its own vectors.
 TOKENS_PER_WORD = 500
 
@@ -195,12 +198,12 @@ def log10_probability(model: Parameters, words: Vocabulary, before: np.ndarray,
     found = np.zeros(len(numbers))
 
     def add(rows: np.ndarray, target: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> None:
-        for i in range(0, len(rows), 512):  # so that the scores stay in the processor's cache
-            part = rows[i : i + 512]
+        most = max(1, ONE_THREAD // target.size)
+        for i in range(0, len(rows), most):
+            part = rows[i : i + most]
             scores = hidden[part] @ target.T
-            scores += bias
-            scores -= scores.max(axis=1, keepdims=True)
-            value = scores[np.arange(len(part)), chosen[i : i + 512]]
+            scores += bias  # near log probabilities, so their exponentials are small
+            value = scores[np.arange(len(part)), chosen[i : i + most]]
             found[part] += value - np.log(np.exp(scores, out=scores).sum(axis=1))
 
     add(np.arange(len(numbers)), model.class_target, model.class_bias, own)
@@ -212,6 +215,12 @@ def log10_probability(model: Parameters, words: Vocabulary, before: np.ndarray,
     return found / np.log(10)
 
 
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` by groups of rows, in one thread."""
+    most = max(1, ONE_THREAD // b.size)
+    return np.concatenate([a[i : i + most] @ b for i in range(0, len(a), most)])
+
+
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows`` and the sum of each one's ``values``."""
     order = np.argsort(rows, kind="stable")
@@ -249,12 +258,14 @@ class NoiseContrastive:
 
         noise = self.draw.choice(words.classes, CLASS_NOISE, p=self.chance)
         up = missed((hidden * m.class_target[own]).sum(axis=1) + m.class_bias[own] - self.class_noise[own])
-        down = missed(self.class_noise[noise] - hidden @ m.class_target[noise].T - m.class_bias[noise])
-        back = up[:, None] * m.class_target[own] - down @ m.class_target[noise]
+        down = missed(self.class_noise[noise] - _product(hidden, m.class_target[noise].T) - m.class_bias[noise])
+        back = up[:, None] * m.class_target[own] - _product(down, m.class_target[noise])
         class_target = np.zeros_like(m.class_target)
         rows, sums = _summed(own, up[:, None] * hidden)
         class_target[rows] = sums
-        np.subtract.at(class_target, noise, down.T @ hidden)
+        most = ONE_THREAD // (CLASS_NOISE * DIMENSIONS)
+        for i in range(0, len(hidden), most):
+            np.subtract.at(class_target, noise, down[i : i + most].T @ hidden[i : i + most])
         class_bias = np.bincount(own, up, words.classes) - np.bincount(noise, down.sum(axis=0), words.classes)
 
         # For each token one word of its class, drawn by frequency.
