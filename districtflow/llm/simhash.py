@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common import stored
@@ -59,11 +59,11 @@ def _near(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     flips = [sum(1 << i for i in c) for k in range(max_bits // 2 + 1) for c in combinations(range(64), k)]
     masks = F.array(*(F.lit(m - (1 << 64) if m >> 63 else m) for m in flips))
     variants = fingerprints.select(F.explode(F.transform(masks, lambda m: F.col("fp").bitwiseXOR(m))).alias("value"), "fp")
-    met = variants.groupBy("value").agg(F.min("fp").alias("low"), F.max("fp").alias("high")).where("low != high")
     # All that meet on a value are within max_bits of each other, so links to the smallest connect them.
-    pairs = variants.join(met.select("value", "low"), "value").where("fp != low")
+    # A join would do too, but the optimizer takes the variants for as few as the fingerprints and may broadcast them.
     return (
-        pairs.select(F.col("fp").alias("a"), F.col("low").alias("b"))
+        variants.select(F.col("fp").alias("a"), F.min("fp").over(Window.partitionBy("value")).alias("b"))
+        .where("a != b")
         .distinct()
         .where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
     )

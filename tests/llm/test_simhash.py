@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from districtflow.llm.components import connected_components
-from districtflow.llm.simhash import near_duplicates
+from districtflow.llm.simhash import _near, near_duplicates
 
 
 def plain_fingerprint(text):
@@ -63,6 +63,14 @@ def test_repeated_rows_null_keys_and_no_rows(spark):
         near_duplicates(df, max_bits=3)
 
 
+def test_links_send_no_variants_to_the_driver(spark):
+    fingerprints = spark.createDataFrame([(0b0000,), (0b0011,), (0b1111,), (-1,)], "fp long")
+    links = _near(fingerprints, 2)
+    assert {(r.a, r.b) for r in links.collect()} == {(0b0011, 0b0000), (0b1111, 0b0011)}
+    # Every fingerprint has 65 variants, whose number the optimizer doesn't foresee.
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_stars_and_rings(spark):
     chain = [(i, i + 1) for i in range(100, 400)]
     star = [(1000, i) for i in range(1001, 1500)]
