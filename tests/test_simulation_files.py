@@ -38,6 +38,15 @@ def test_columns_are_bound_by_name_and_records_keep_their_order(spark, folder):
     }
 
 
+def test_records_are_imported_without_a_shuffle(spark, folder, monkeypatch):
+    def shuffled(*_):
+        raise AssertionError("records were shuffled")
+
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", shuffled)
+    people = import_simulation_files(spark, str(folder / "in"), str(folder / "out")).population.person_projection
+    assert people.count() == 7
+
+
 def test_two_files_for_one_cell_are_an_error(spark, folder):
     (folder / f"in/deep/{PEOPLE}.csv").write_text("pid\n1\n")
     with pytest.raises(RepeatedCellError, match=f"deep/{PEOPLE}.csv"):
