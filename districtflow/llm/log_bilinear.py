@@ -356,6 +356,8 @@ def train(docs: DataFrame, words: Vocabulary, text: str = "text") -> Parameters:
             waiting: list[np.ndarray] = []
 
             def learn() -> None:
+                if not waiting:  # the group's last text was learnt already
+                    return
                 ends = np.cumsum([len(n) for n in waiting])
                 numbers = np.concatenate(waiting).astype(np.int64)
                 trainer.learn(_contexts(numbers, ends, size), numbers)

@@ -56,6 +56,13 @@ def test_odd_rows(spark):
     assert lm.score_documents(docs.limit(0)).count() == 0
 
 
+def test_a_last_text_that_completes_a_learning_step(spark):
+    key = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 7 != 2)
+    text = "x " * lm.LEARNT_AT_ONCE
+    docs = spark.createDataFrame([(key, text)], "doc_id long, text string")
+    check_counts(lm.score_documents(docs).collect(), [(key, text)])
+
+
 def test_without_training_documents_scores_are_finite(spark):
     key = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2)
     docs = spark.createDataFrame([(key, "some words")], "doc_id long, text string")
