@@ -186,28 +186,44 @@ class Parameters:
         return Parameters(*(v.reshape(p.shape).copy() for v, p in parts))
 
     def hidden(self, before: np.ndarray) -> np.ndarray:
-        total = self.context[before[0]] * self.position[0]
-        for numbers, weight in zip(before[1:], self.position[1:], strict=True):
-            total += self.context[numbers] * weight
+        total = np.empty((before.shape[1], DIMENSIONS), np.float32)
+        for i in range(0, len(total), STEP_TOKENS):  # such parts stay in the processor's cache
+            part = total[i : i + STEP_TOKENS]
+            np.multiply(self.context.take(before[0, i : i + STEP_TOKENS], axis=0), self.position[0], out=part)
+            for numbers, weight in zip(before[1:], self.position[1:], strict=True):
+                part += self.context.take(numbers[i : i + STEP_TOKENS], axis=0) * weight
         return total
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of whole numbers from 0, by digits of 16 bits, which numpy sorts in linear time."""
+    order = np.argsort(keys.astype(np.uint16), kind="stable")
+    rest = keys >> 16
+    while rest.any():
+        order = order[np.argsort(rest[order].astype(np.uint16), kind="stable")]
+        rest = rest >> 16
+    return order
+
+
 def log10_probability(model: Parameters, words: Vocabulary, before: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """Normalised log10 probability of each number after its context."""
     hidden, own = model.hidden(before), words.class_at[numbers]
     found = np.zeros(len(numbers))
 
     def add(rows: np.ndarray, target: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> None:
-        most = max(1, ONE_THREAD // target.size)
+        most = min(len(rows), max(1, ONE_THREAD // target.size))
+        biases, places = np.tile(bias, (most, 1)), np.arange(most) * len(target)
+        value, total = np.empty((2, len(rows)), np.float32)
         for i in range(0, len(rows), most):
-            part = rows[i : i + most]
-            scores = hidden[part] @ target.T
-            scores += bias  # near log probabilities, so their exponentials are small
-            value = scores[np.arange(len(part)), chosen[i : i + most]]
-            found[part] += value - np.log(np.exp(scores, out=scores).sum(axis=1))
+            part = slice(i, i + most)
+            scores = hidden.take(rows[part], axis=0) @ target.T
+            scores += biases[: len(scores)]  # near log probabilities, so their exponentials are small
+            value[part] = scores.ravel().take(places[: len(scores)] + chosen[part])
+            total[part] = np.exp(scores, out=scores).sum(axis=1)
+        found[rows] += value - np.log(total)
 
     add(np.arange(len(numbers)), model.class_target, model.class_bias, own)
-    order = np.argsort(own, kind="stable")
+    order = _order(own)
     ends = np.searchsorted(own[order], np.arange(words.classes + 1))
     for c in np.flatnonzero(np.diff(ends)):
         rows, members = order[ends[c] : ends[c + 1]], slice(words.first[c], words.first[c + 1])
@@ -223,10 +239,10 @@ def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``rows`` and the sum of each one's ``values``."""
-    order = np.argsort(rows, kind="stable")
+    order = _order(rows)
     ordered = rows[order]
     starts = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
-    return ordered[starts], np.add.reduceat(values[order], starts)
+    return ordered[starts], np.add.reduceat(values.take(order, axis=0), starts)
 
 
 class NoiseContrastive:
@@ -256,10 +272,10 @@ class NoiseContrastive:
         def missed(score: np.ndarray) -> np.ndarray:
             return 1 / (1 + np.exp(np.clip(score, -30, 30)))
 
-        noise = self.draw.choice(words.classes, CLASS_NOISE, p=self.chance)
-        up = missed((hidden * m.class_target[own]).sum(axis=1) + m.class_bias[own] - self.class_noise[own])
+        noise, own_target = self.draw.choice(words.classes, CLASS_NOISE, p=self.chance), m.class_target.take(own, axis=0)
+        up = missed((hidden * own_target).sum(axis=1) + m.class_bias[own] - self.class_noise[own])
         down = missed(self.class_noise[noise] - _product(hidden, m.class_target[noise].T) - m.class_bias[noise])
-        back = up[:, None] * m.class_target[own] - _product(down, m.class_target[noise])
+        back = up[:, None] * own_target - _product(down, m.class_target[noise])
         class_target = np.zeros_like(m.class_target)
         rows, sums = _summed(own, up[:, None] * hidden)
         class_target[rows] = sums
@@ -272,14 +288,15 @@ class NoiseContrastive:
         start = self.until[words.others[own]] - self.by_class[own]
         other = np.searchsorted(self.until, start + self.draw.random(len(own)) * self.by_class[own], side="right")
         other = np.clip(other, words.first[own], words.others[own])
-        up = missed((hidden * m.target[numbers]).sum(axis=1) + m.bias[numbers] - self.word_noise[numbers])
-        down = -missed(self.word_noise[other] - (hidden * m.target[other]).sum(axis=1) - m.bias[other])
-        back += up[:, None] * m.target[numbers] + down[:, None] * m.target[other]
+        right, wrong = m.target.take(numbers, axis=0), m.target.take(other, axis=0)
+        up = missed((hidden * right).sum(axis=1) + m.bias[numbers] - self.word_noise[numbers])
+        down = -missed(self.word_noise[other] - (hidden * wrong).sum(axis=1) - m.bias[other])
+        back += up[:, None] * right + down[:, None] * wrong
         both, slope = np.concatenate([numbers, other]), np.concatenate([up, down])
         target = _summed(both, slope[:, None] * np.concatenate([hidden, hidden]))
         bias = np.bincount(both, slope, len(m.bias))
 
-        position = np.stack([(m.context[c] * back).sum(axis=0) for c in before])
+        position = np.stack([(m.context.take(c, axis=0) * back).sum(axis=0) for c in before])
         context = _summed(before.ravel(), np.concatenate([back * p for p in m.position]))
         every = slice(None)
         slopes = [context, (every, position), (every, class_target), (every, class_bias), target, (every, bias)]

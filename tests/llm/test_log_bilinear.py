@@ -63,6 +63,12 @@ def test_a_last_text_that_completes_a_learning_step(spark):
     check_counts(lm.score_documents(docs).collect(), [(key, text)])
 
 
+def test_order_of_numbers_with_several_digits_is_stable():
+    keys = np.random.default_rng(1).choice([0, 3, 65_535, 65_536, 65_539, 1 << 33], 1000)
+    assert (lm._order(keys) == np.argsort(keys, kind="stable")).all()
+    assert len(lm._order(keys[:0])) == 0
+
+
 def test_without_training_documents_scores_are_finite(spark):
     key = next(i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2)
     docs = spark.createDataFrame([(key, "some words")], "doc_id long, text string")
