@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import UNASSIGNED
+from ..functions.joins import small_table
 
 
 def people_with_households(people: DataFrame, households: DataFrame) -> DataFrame:
@@ -82,6 +86,13 @@ def household_rosters(people: DataFrame, households: DataFrame) -> DataFrame:
 
 
 def people_without_household(people: DataFrame, households: DataFrame) -> DataFrame:
-    """People whose link is ``-1`` or null, or names no household of their district and year."""
-    known = households.filter(F.col("hid") != UNASSIGNED).select("district", "year", "hid")
-    return people.join(known, ["district", "year", "hid"], "left_anti")
+    """People whose link is ``-1`` or null, or names no household of their district and year.
+
+    Only the distinct links are compared with the households, not the people's whole rows.
+    """
+    key, hid = ["district", "year", "hid"], F.col("hid")
+    linked = hid.isNotNull() & (hid != UNASSIGNED)
+    lost = people.filter(linked).select(*key).distinct().join(households.select(*key), key, "left_anti")
+    lost = small_table(lost.select(*(F.col(c).alias(f"_{c}") for c in key)))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key))
+    return people.filter(~linked).unionByName(people.filter(linked).join(lost, same, "left_semi"))
